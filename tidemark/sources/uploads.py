@@ -37,6 +37,16 @@ def _text(content: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(content, "^\ufeff", ""), "\r\n", "\n")
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Compute each column once per row before lambdas refer to it.
+
+    Without this, the optimizer may inline a file's parsed table into every
+    lambda that reads it, re-parsing the file once per record.  A generator
+    over a one-element array keeps the columns as computed values.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _split_fields(line: Column, fmt: Column) -> Column:
     return F.when(fmt == "txt", F.split(F.trim(line), r"\s+")).otherwise(F.split(line, ","))
 
@@ -82,10 +92,11 @@ def read_upload_files(uploads: DataFrame) -> DataFrame:
     """
     base = uploads.select("file_key", "source", "format", "modified",
                           _text(F.col("content")).alias("_text"))
-    js = _json_stage(base.where(F.col("format") == "json"))
+    js = evaluate_once(_json_stage(base.where(F.col("format") == "json")))
     js = js.select("file_key", "source", "format", "modified", "_recs",
                    F.array_distinct(F.flatten(F.transform("_recs", lambda r: F.map_keys(r))))
                    .alias("columns"))
+    js = evaluate_once(js)
     js = js.select(
         "file_key", "source", "format", "modified", "columns",
         F.coalesce(F.map_keys(F.col("_recs")[0]), F.array().cast("array<string>"))
@@ -102,6 +113,7 @@ def read_upload_files(uploads: DataFrame) -> DataFrame:
         "file_key", "source", "format", "modified",
         F.when(has_header, _split_fields(F.col("_lines")[0], fmt)).alias("columns"),
         F.when(has_header, F.slice("_lines", 2, F.size("_lines"))).alias("_body"))
+    tab = evaluate_once(tab)
     tab = tab.select(
         "file_key", "source", "format", "modified", "columns",
         F.transform("_body", lambda line: _split_fields(line, fmt)).alias("_vals"))
@@ -110,7 +122,7 @@ def read_upload_files(uploads: DataFrame) -> DataFrame:
         F.col("columns").alias("first_columns"),
         F.transform("_vals", lambda v: F.transform(
             F.col("columns"), lambda k, i: F.try_element_at(v, i + 1))).alias("rows"))
-    out = js.unionByName(tab)
+    out = evaluate_once(js.unionByName(tab))
     return out.select(
         "file_key", "source", "format", "modified",
         F.col("columns").isNotNull().alias("readable"),
@@ -142,7 +154,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
         F.col("columns"),
         lambda k, i: F.forall(F.col("rows"), lambda r: _is_empty(r[i]) | _is_number(r[i])))
     mask = F.transform(numeric, lambda ok, i: ok & (i + 1 != F.col("_tpos")))
-    return staged.withColumn("metrics", mask)
+    return evaluate_once(staged.withColumn("metrics", mask))
 
 
 def _parsed_records(rows: Column, tpos: Column) -> Column:
@@ -226,10 +238,13 @@ def quarantine(uploads: DataFrame) -> DataFrame:
     time (or the file has no numeric field to report).
     """
     staged = _with_layout(read_upload_files(uploads))
-    n_ok = F.size(_parsed_records(F.col("rows"), F.col("_tpos")))
-    has_metric = F.exists(F.col("metrics"), lambda m: m)
+    counted = staged.select(
+        "file_key", "source", "readable", "_tpos",
+        F.size(_parsed_records(F.col("rows"), F.col("_tpos"))).alias("_n_ok"),
+        F.exists(F.col("metrics"), lambda m: m).alias("_has_metric"))
     reason = (F.when(~F.col("readable"), F.lit("unreadable"))
               .when(F.col("_tpos") == 0, F.lit("no_time_column"))
-              .when((n_ok == 0) | ~has_metric, F.lit("no_rows")))
-    return (staged.select("file_key", "source", reason.alias("reason"))
+              .when((F.coalesce(F.col("_n_ok"), F.lit(0)) == 0)
+                    | ~F.coalesce(F.col("_has_metric"), F.lit(False)), F.lit("no_rows")))
+    return (counted.select("file_key", "source", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
