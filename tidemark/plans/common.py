@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import align as A
 from tidemark.operators import observations as O
+from tidemark.session import materialize
 from tidemark.tables import Tables
 
 # Default run time of the alignment and analysis jobs: the end of the landed
@@ -49,4 +50,4 @@ def aligned(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_
     """The alignment job's long table with its spine bounds."""
     start, end = A.spine_bounds(as_of, days)
     al = A.align_hourly(payloads(spark, data_dir), start, end, edge_fill=edge_fill)
-    return al, start, end
+    return materialize(al), start, end

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tidemark.operators import align as A
 from tidemark.operators import features as FE
 from tidemark.operators import formulas as FO
+from tidemark.operators import regimes as RG
 from tidemark.operators import signals as S
 from tidemark.plans import common as C
+from tidemark.session import materialize
 from tidemark.sources import uploads as U
 from tidemark.tables import Tables
 
@@ -33,7 +35,7 @@ def score_formulas(spark: SparkSession, data_dir: str, target: str = DEFAULT_TAR
 
 
 def _front(spark, data_dir, target):
-    m = feature_matrix(spark, data_dir, target)
+    m = materialize(feature_matrix(spark, data_dir, target))
     return FO.pareto_front(FO.score_terms(FO.term_rows(m))), m
 
 
@@ -143,3 +145,29 @@ def retrograde_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("metric") == "y", F.col("value"))).alias("y"))
     xy = xy.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     return S.retrograde(xy)
+
+
+def discover_formulas(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
+                      beam: int = 16, generations: int = 2) -> DataFrame:
+    """Beam search of formulas over the drivers that reproduce the target,
+    reported as the accuracy-simplicity front of everything scored."""
+    m = materialize(feature_matrix(spark, data_dir, target))
+    scored = FO.discover(m, beam, generations)
+    front = FO.pareto_front(scored.withColumns({
+        "op": F.lit(None).cast("string"), "x": F.lit(None).cast("string"),
+        "y": F.lit(None).cast("string")}))
+    return front.select("complexity", "term", "loss", "score", "is_best", "equation")
+
+
+def state_tokens(spark: SparkSession, data_dir: str, k: int = 256,
+                 as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
+    """One of ``k`` codebook tokens per spine hour from all aligned series."""
+    al, _, _ = C.aligned(spark, data_dir, as_of)
+    return RG.state_tokens(al, k)
+
+
+def similar_regimes(spark: SparkSession, data_dir: str, queries: int = 1, k: int = 5,
+                    as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
+    """Nearest earlier regimes of each series' latest regime by compression distance."""
+    al, _, _ = C.aligned(spark, data_dir, as_of)
+    return RG.similar_regimes(S.sax_words(al), queries, k)

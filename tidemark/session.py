@@ -39,3 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used for small tables that feed several branches of a plan (the aligned
+    grid, the feature matrix): each branch then reads the stored rows instead
+    of recomputing the lineage, and a lost executor costs a re-read rather
+    than a recomputation from raw files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
