@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeparse import month_number
+from tidemark.session import evaluate_once
 
 NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -55,10 +56,11 @@ def parse_ephemeris(ephemeris: DataFrame, layout: EphemerisLayout = EphemerisLay
     carried for partitioned writes.
     """
     text = F.regexp_replace(F.col("result"), "\r", "")
-    base = ephemeris.select(
+    staged = evaluate_once(ephemeris.select("load_id", "body_id", "load_date", text.alias("_text")))
+    base = staged.select(
         "load_id", "body_id", "load_date",
-        _target_name(text, layout).alias("target_name"),
-        F.posexplode(_record_block(text, layout)).alias("pos", "line"))
+        _target_name(F.col("_text"), layout).alias("target_name"),
+        F.posexplode(_record_block(F.col("_text"), layout)).alias("pos", "line"))
     parts = F.transform(F.split(F.col("line"), ","), lambda s: F.trim(s))
     n_fields = len(layout.fields)
     shaped = base.select(

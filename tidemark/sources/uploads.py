@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.stats import clean_double
 from tidemark.functions.timeparse import parse_iso_utc
+from tidemark.session import evaluate_once
 
 # Candidate time fields, in priority order, matched with exact case.
 TIME_FIELDS = ("Date", "date", "timestamp", "Time", "time", "datetime", "time_tag")
@@ -37,16 +38,6 @@ def _text(content: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(content, "^\ufeff", ""), "\r\n", "\n")
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
-    """Compute each column once per row before lambdas refer to it.
-
-    Without this, the optimizer may inline a file's parsed table into every
-    lambda that reads it, re-parsing the file once per record.  A generator
-    over a one-element array keeps the columns as computed values.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def _split_fields(line: Column, fmt: Column) -> Column:
     return F.when(fmt == "txt", F.split(F.trim(line), r"\s+")).otherwise(F.split(line, ","))
 
@@ -176,15 +167,15 @@ def file_records(files: DataFrame, last_per_time: bool = False) -> DataFrame:
     the choice is made by sorting inside the file's row, without a shuffle.
     """
     staged = _with_layout(files.where(F.col("readable")))
-    recs = _parsed_records(F.col("rows"), F.col("_tpos"))
+    cols = ["file_key", "source", "format", "modified", "columns", "metrics"]
+    recs = staged.select(*cols, _parsed_records(F.col("rows"), F.col("_tpos")).alias("_recs"))
     if last_per_time:
-        srt = F.array_sort(recs)
-        recs = F.filter(srt, lambda s, i: (i + 1 == F.size(srt)) | (srt[i + 1]["ts"] != s["ts"]))
-    out = staged.select(
-        "file_key", "source", "format", "modified", "columns", "metrics",
-        F.explode(recs).alias("rec"))
-    return out.select("file_key", "source", "format", "modified", "columns", "metrics",
-                      "rec.seq", "rec.ts", "rec.vals")
+        srt = evaluate_once(recs.select(*cols, F.array_sort("_recs").alias("_srt")))
+        s_ = F.col("_srt")
+        recs = srt.select(*cols, F.filter(
+            s_, lambda r, i: (i + 1 == F.size(s_)) | (s_[i + 1]["ts"] != r["ts"])).alias("_recs"))
+    out = recs.select(*cols, F.explode("_recs").alias("rec"))
+    return out.select(*cols, "rec.seq", "rec.ts", "rec.vals")
 
 
 def metric_name(name: Column) -> Column:
