@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.names import qualify_series
 from tidemark.functions.timeparse import ceil_hour
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+def one_hour():
+    """A one-hour interval literal."""
+    return F.expr("INTERVAL 1 HOUR")
 
 # How each source family is put on the grid when alignment follows the
 # documented per-source policy.
@@ -56,7 +58,7 @@ def as_ts(x) -> Column:
 
 
 def _seq(lo: Column, hi: Column) -> Column:
-    return F.when(lo <= hi, F.sequence(lo, hi, HOUR)).otherwise(F.array().cast("array<timestamp>"))
+    return F.when(lo <= hi, F.sequence(lo, hi, one_hour())).otherwise(F.array().cast("array<timestamp>"))
 
 
 def spread(buckets: DataFrame, start: dt.datetime, end: dt.datetime, mode: str,
@@ -77,7 +79,7 @@ def spread(buckets: DataFrame, start: dt.datetime, end: dt.datetime, mode: str,
     staged = buckets.select(*keys, "b", "v", "src_ts",
                             F.lag("b").over(w).alias("prev"), F.lead("b").over(w).alias("next"))
     b, v, nxt, prv = F.col("b"), F.col("v"), F.col("next"), F.col("prev")
-    own = _seq(F.greatest(b, s), F.least(F.coalesce(nxt - HOUR, e), e))
+    own = _seq(F.greatest(b, s), F.least(F.coalesce(nxt - one_hour(), e), e))
     null_d = F.lit(None).cast("double")
     null_t = F.lit(None).cast("timestamp")
     if mode == "ffill":
@@ -86,18 +88,18 @@ def spread(buckets: DataFrame, start: dt.datetime, end: dt.datetime, mode: str,
     elif mode == "edge":
         own_v = F.transform(own, lambda t: F.struct(
             t.alias("ts"),
-            F.when((t == b) | ((t == b + HOUR) & nxt.isNull()), v).otherwise(null_d).alias("value"),
+            F.when((t == b) | ((t == b + one_hour()) & nxt.isNull()), v).otherwise(null_d).alias("value"),
             null_t.alias("src_ts")))
     elif mode == "none":
         own_v = F.transform(own, lambda t: F.struct(
             t.alias("ts"), F.when(t == b, v).otherwise(null_d).alias("value"), null_t.alias("src_ts")))
     else:
         raise ValueError(f"unknown spread mode {mode!r}")
-    pre = F.when(prv.isNull(), _seq(s, F.least(b - HOUR, e))).otherwise(
+    pre = F.when(prv.isNull(), _seq(s, F.least(b - one_hour(), e))).otherwise(
         F.array().cast("array<timestamp>"))
     if mode == "edge":
         pre_v = F.transform(pre, lambda t: F.struct(
-            t.alias("ts"), F.when(t == b - HOUR, v).otherwise(null_d).alias("value"),
+            t.alias("ts"), F.when(t == b - one_hour(), v).otherwise(null_d).alias("value"),
             null_t.alias("src_ts")))
     else:
         pre_v = F.transform(pre, lambda t: F.struct(
@@ -115,7 +117,7 @@ def asof_buckets(obs: DataFrame, start: dt.datetime, end: dt.datetime,
     per series.  Null values are kept: an as-of match on a null reading is null.
     """
     s, e = as_ts(start), as_ts(end)
-    b = F.least(F.greatest(ceil_hour(F.col("ts")), s), e + HOUR)
+    b = F.least(F.greatest(ceil_hour(F.col("ts")), s), e + one_hour())
     best = F.max_by(F.struct(F.col("value").alias("v"), F.col("ts").alias("src_ts")), F.col("ts"))
     return (obs.groupBy(*keys, b.alias("b")).agg(best.alias("m"))
             .select(*keys, "b", "m.v", "m.src_ts"))

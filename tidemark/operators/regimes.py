@@ -42,12 +42,17 @@ def state_tokens(aligned: DataFrame, k: int = 256, seed: int = 7, max_iter: int
     return model.transform(vec).select("ts", F.col("token").cast("int"))
 
 
-@F.pandas_udf("bigint")
-def compressed_length(text: pd.Series) -> pd.Series:
+def _compressed_lengths(text: pd.Series) -> pd.Series:
     """Length in bytes of the zlib-compressed UTF-8 text."""
     return text.map(lambda s: len(zlib.compress(s.encode("utf-8"), 9)) if s is not None else None)
 
 
+def compressed_length(col):
+    """Arrow-batched compressed length of a text column."""
+    from pyspark.sql.types import LongType
+    return F.pandas_udf(_compressed_lengths, LongType())(col)
+
+
 def regime_texts(words: DataFrame, context: int = 24) -> DataFrame:
     """``series, window_start, text``: the words of ``context`` consecutive
     windows starting at ``window_start``, joined in time order."""

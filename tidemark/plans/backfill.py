@@ -54,7 +54,7 @@ def backfill(spark: SparkSession, data_dir: str, first_day: dt.date, last_day: d
     obs = (O.market_observations(t.bars).unionByName(O.weather_observations(t.weather))
            .unionByName(O.upload_observations(t.uploads)))
     per_run = obs.join(chosen_loads_by_run(t.loads, as_ofs), "load_ref")
-    end = F.date_trunc("hour", F.col("as_of")) + A.HOUR
+    end = F.date_trunc("hour", F.col("as_of")) + A.one_hour()
     start = end - F.make_dt_interval(F.lit(days))
     keys = ("as_of", "series", "source", "entity")
     o = A.with_series(per_run)
