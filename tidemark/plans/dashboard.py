@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import sqltext as Q
 from tidemark.plans import common as C
 from tidemark.session import scratch_path
 from tidemark.sources import catalog as CAT
@@ -17,6 +18,28 @@ from tidemark.tables import Tables
 PREVIEW_BARS = 100
 PREVIEW_FEED_ROWS = 50
 
+# Reference SQL: the same results stated directly over the raw tables.
+_LATEST_MARKET_ROWS = (
+    "SELECT r.* FROM (" + Q.market_load_rows() + ") r JOIN (" + Q.latest_entries() + ") e "
+    "ON e.load_id = r.load_id AND e.data_key IS NOT NULL AND starts_with(e.source_id, 'market_')")
+
+ENTITY_SUMMARY_SQL = (
+    "SELECT entity, count(DISTINCT ts) AS n_rows, max(ts) AS last_ts, arg_max(close, ts) AS last_close "
+    "FROM (" + _LATEST_MARKET_ROWS + ") GROUP BY entity")
+
+PREVIEW_BARS_SQL = (
+    "SELECT entity, CAST(row_number() OVER (PARTITION BY entity ORDER BY ts DESC) AS INTEGER) AS pos, ts, "
+    "coalesce(open, 0) AS open, coalesce(high, 0) AS high, coalesce(low, 0) AS low, "
+    "coalesce(close, 0) AS close, CAST(coalesce(volume, 0) AS DOUBLE) AS volume "
+    "FROM (" + _LATEST_MARKET_ROWS + ") QUALIFY pos <= 100")
+
+PREVIEW_FEEDS_SQL = (
+    "WITH e AS (SELECT substr(source_id, 13) AS feed, load_id FROM (" + Q.latest_entries() + ") "
+    "WHERE data_key IS NOT NULL AND starts_with(source_id, 'geomagnetic_')), "
+    "w AS (SELECT DISTINCT w.* FROM weather w JOIN e ON w.feed = e.feed AND w.load_id = e.load_id) "
+    "SELECT feed, row_in_load, time_tag, kp_index, k_index, flux FROM w "
+    "QUALIFY row_number() OVER (PARTITION BY feed ORDER BY row_in_load) <= 50")
+
 
 def _latest_market(spark, data_dir) -> DataFrame:
     return C.payloads(spark, data_dir).where(F.col("source") == "market")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import sqltext as Q
 from tidemark.operators import align as A
 from tidemark.operators import features as FE
 from tidemark.operators import formulas as FO
@@ -21,6 +22,27 @@ DEFAULT_TARGET = "market_idxa_close"
 HOLDOUT_FROM = dt.datetime(2025, 10, 31)
 
 
+def _retrograde_sql() -> str:
+    from tidemark.plans.ingest import INGEST_EPHEMERIS_SQL
+    return (
+        "WITH p AS (" + INGEST_EPHEMERIS_SQL + "), "
+        "h AS (SELECT body_id, ts, x, y FROM p JOIN (" + Q.load_times() + ") lt USING (load_id) "
+        "QUALIFY row_number() OVER (PARTITION BY body_id, ts "
+        "ORDER BY load_time DESC NULLS LAST, CAST(load_id AS VARCHAR) DESC) = 1), "
+        "g AS (SELECT body_id, ts, CASE WHEN degrees(atan2(y, x)) = -180 THEN 180 "
+        "ELSE degrees(atan2(y, x)) END AS longitude FROM h), "
+        "d AS (SELECT *, lag(ts) OVER w AS pt, longitude - lag(longitude) OVER w AS dl FROM g "
+        "WINDOW w AS (PARTITION BY body_id ORDER BY ts)) "
+        "SELECT body_id, ts, longitude, "
+        "CASE WHEN pt = ts - INTERVAL 1 HOUR THEN dl - 360 * ceil((dl - 180) / 360) END AS change, "
+        "CASE WHEN pt = ts - INTERVAL 1 HOUR THEN dl - 360 * ceil((dl - 180) / 360) < 0 END AS retrograde "
+        "FROM d")
+
+
+# Reference SQL: apparent longitude and its hourly change from parsed positions.
+RETROGRADE_PERIODS_SQL = _retrograde_sql()
+
+
 def feature_matrix(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
                    as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
     """Formula-search matrix: target hours, every driver, gaps filled."""
