@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import align as A
 from tidemark.operators import observations as O
@@ -31,14 +32,22 @@ def payloads(spark: SparkSession, data_dir: str, *, planetary: bool = False,
              only_success: bool = False, as_of=None) -> DataFrame:
     """Observations of each entity's newest usable load.
 
+    The newest loads are chosen from the catalog first and the raw tables are
+    filtered to them before any parsing, so the job reads and parses one load
+    per entity instead of the whole history.  The chosen set has one row per
+    entity; adaptive execution broadcasts it when its measured size is small.
     Alignment leaves planetary data out by default, as the ephemeris payload
     is a text block and not part of the hourly grid of the screen.
     """
     t = Tables(spark, data_dir)
-    parts = [O.market_observations(t.bars), O.weather_observations(t.weather),
-             O.upload_observations(t.uploads)]
+    refs = O.chosen_loads(t.loads, only_success=only_success, as_of=as_of)
+    ids = refs.select(F.col("load_ref").try_cast("bigint").alias("load_id")).where(F.col("load_id").isNotNull())
+    keys = refs.select(F.col("load_ref").alias("file_key"))
+    parts = [O.market_observations(t.bars.join(ids, "load_id", "left_semi")),
+             O.weather_observations(t.weather.join(ids, "load_id", "left_semi")),
+             O.upload_observations(t.uploads.join(keys, "file_key", "left_semi"))]
     if planetary:
-        parts.append(O.planetary_observations(t.ephemeris))
+        parts.append(O.planetary_observations(t.ephemeris.join(ids, "load_id", "left_semi")))
     obs = parts[0]
     for p in parts[1:]:
         obs = obs.unionByName(p)
