@@ -11,6 +11,16 @@ def clean_double(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
+# Relative spread under which a side counts as constant: hourly means of equal
+# readings can differ in the last bit, and r of such a side is noise.
+CONSTANT_REL_TOL = 1e-12
+
+
+def varies(lo: Column, hi: Column, rel: float = CONSTANT_REL_TOL) -> Column:
+    """True when values between ``lo`` and ``hi`` are not all (nearly) equal."""
+    return (hi - lo) > F.lit(rel) * F.greatest(F.abs(lo), F.abs(hi))
+
+
 def pearson_moments(x: str, y: str) -> list[Column]:
     """Aggregates from which :func:`pearson` builds a guarded correlation.
 
@@ -31,7 +41,7 @@ def pearson_moments(x: str, y: str) -> list[Column]:
 def pearson(prefix: str = "") -> Column:
     """Pearson r from :func:`pearson_moments`; null when either side is constant."""
     c = (lambda n: F.col(prefix + n))
-    defined = (c("_xmin") < c("_xmax")) & (c("_ymin") < c("_ymax"))
+    defined = varies(c("_xmin"), c("_xmax")) & varies(c("_ymin"), c("_ymax"))
     r = F.try_divide(c("_sxy"), F.sqrt(c("_sxx") * c("_syy")))
     # Rounding can push |r| a hair above 1 for perfectly linear pairs.
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
