@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import align as A
 from tidemark.operators import correlate as K
 from tidemark.operators import observations as O
+from tidemark.session import materialize
 from tidemark.sources import catalog as CAT
 from tidemark.tables import Tables
 
@@ -62,6 +63,6 @@ def backfill(spark: SparkSession, data_dir: str, first_day: dt.date, last_day: d
     drv = o.where(F.col("source") != "market")
     a = A.spread(A.asof_buckets(tgt, start, end, keys=keys), start, end, "ffill", keys=keys)
     d = A.spread(A.hourly_buckets(drv, "mean", keys=keys), start, end, "edge", keys=keys)
-    al = a.drop("src_ts").unionByName(d.drop("src_ts"))
+    al = materialize(a.drop("src_ts").unionByName(d.drop("src_ts")))
     found = K.screen(al, end, lags, threshold, keys=("as_of",))
     return found.select(*RUN_COLUMNS)
