@@ -8,8 +8,6 @@ compressed lengths computed in Arrow batches by a pandas UDF.
 
 from __future__ import annotations
 
-import zlib
-
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -42,15 +40,19 @@ def state_tokens(aligned: DataFrame, k: int = 256, seed: int = 7, max_iter: int
     return model.transform(vec).select("ts", F.col("token").cast("int"))
 
 
-def _compressed_lengths(text: pd.Series) -> pd.Series:
-    """Length in bytes of the zlib-compressed UTF-8 text."""
-    return text.map(lambda s: len(zlib.compress(s.encode("utf-8"), 9)) if s is not None else None)
-
-
 def compressed_length(col):
-    """Arrow-batched compressed length of a text column."""
+    """Arrow-batched compressed length of a text column.
+
+    The batch function is built here so that it travels to the workers by
+    value and does not need this package installed there.
+    """
     from pyspark.sql.types import LongType
-    return F.pandas_udf(_compressed_lengths, LongType())(col)
+
+    def lengths(text: pd.Series) -> pd.Series:
+        import zlib
+        return text.map(lambda s: len(zlib.compress(s.encode("utf-8"), 9)) if s is not None else None)
+
+    return F.pandas_udf(lengths, LongType())(col)
 
 
 def regime_texts(words: DataFrame, context: int = 24) -> DataFrame:
