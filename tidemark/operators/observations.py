@@ -7,7 +7,7 @@ time wins (by ``seq``, its position in the load).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.sources import catalog
@@ -36,13 +36,13 @@ def market_observations(bars: DataFrame) -> DataFrame:
     best = F.max_by(F.struct(F.col("row_in_load").alias("seq"),
                              *[F.col(c).cast("double").alias(c) for c in BAR_FIELDS + PASS_THROUGH]),
                     F.col("row_in_load"))
-    # One shuffle by load: the per-time dedupe and the per-load presence flags
-    # both need whole loads, and a load is one bounded fetch.
-    dedup = (parsed.repartition("load_id")
-             .groupBy("load_id", "entity", "ts").agg(best.alias("r"), *flags))
-    w = Window.partitionBy("load_id")
-    dedup = dedup.select("load_id", "entity", "ts", "r", *[
-        F.max(f"_has_{c}").over(w).alias(f"_has_{c}") for c in PASS_THROUGH])
+    # Dedupe per load, entity and time; the per-load presence flags are a
+    # second, partial aggregation joined back by load, so a hot load is never
+    # gathered into one task.
+    dedup = parsed.groupBy("load_id", "entity", "ts").agg(best.alias("r"), *flags)
+    per_load = dedup.groupBy("load_id").agg(*[
+        F.bool_or(f"_has_{c}").alias(f"_has_{c}") for c in PASS_THROUGH])
+    dedup = dedup.drop(*[f"_has_{c}" for c in PASS_THROUGH]).join(per_load, "load_id")
     items = [F.struct(F.lit(c).alias("metric"), F.col(f"r.{c}").alias("value")) for c in BAR_FIELDS]
     items += [F.when(F.col(f"_has_{c}"), F.struct(F.lit(c).alias("metric"), F.col(f"r.{c}").alias("value")))
               for c in PASS_THROUGH]

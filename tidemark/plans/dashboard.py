@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import sqltext as Q
+from tidemark.operators.ranking import first_k_per_group
 from tidemark.plans import common as C
 from tidemark.session import scratch_path
 from tidemark.sources import catalog as CAT
@@ -60,8 +61,9 @@ def preview_bars(spark: SparkSession, data_dir: str, k: int = PREVIEW_BARS) -> D
     mk = _latest_market(spark, data_dir)
     wide = mk.groupBy("entity", "ts").agg(*[
         F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in BAR_FIELDS])
-    w = Window.partitionBy("entity").orderBy(F.col("ts").desc())
-    top = wide.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
+    day = F.floor(F.unix_seconds("ts") / 86400)
+    top = first_k_per_group(wide, ["entity"], [F.col("ts").desc()], day, k, "pos",
+                            descending_buckets=True)
     return top.select("entity", F.col("pos").cast("int"), "ts",
                       *[F.coalesce(F.col(m), F.lit(0.0)).cast("double").alias(m) for m in BAR_FIELDS])
 
@@ -75,8 +77,8 @@ def preview_feeds(spark: SparkSession, data_dir: str, k: int = PREVIEW_FEED_ROWS
                       "load_id"))
     rows = (t.weather.join(latest, ["feed", "load_id"], "left_semi")
             .dropDuplicates(["load_id", "row_in_load"]))
-    w = Window.partitionBy("feed").orderBy("row_in_load")
-    top = rows.withColumn("_i", F.row_number().over(w)).where(F.col("_i") <= k)
+    block = F.floor(F.col("row_in_load") / 1024)
+    top = first_k_per_group(rows, ["feed"], [F.col("row_in_load").asc()], block, k)
     return top.select("feed", "row_in_load", "time_tag", "kp_index", "k_index", "flux")
 
 
