@@ -60,3 +60,33 @@ def test_network_z(spark):
         "ts timestamp, device double, z double, modified timestamp, seq bigint")
     r = S.network_z(recs).first()
     assert r.n == 2 and abs(r.stouffer_z - 4 / 2 ** 0.5) < 1e-12 and r.max_z == 3.0 and r.z_variance == 1.0
+
+
+def test_rule_keys_need_four_consecutive_hours(spark):
+    # Hour 4 is missing: keys that would span it are not formed.
+    hours = [0, 1, 2, 3, 5, 6, 7, 8]
+    tokens = spark.createDataFrame([(D + dt.timedelta(hours=h), h + 10) for h in hours],
+                                   "ts timestamp, token bigint")
+    rules = spark.createDataFrame([(1, 0, 0, 0, 0, "buy")],
+                                  "rule_id bigint, token_0 int, token_1 int, token_2 int, token_3 int, action string")
+    got = S.match_rules(tokens, rules, D).orderBy("ts").collect()
+    key = lambda a: sum((a + i + 10) << (8 * (3 - i)) for i in range(4))
+    assert [(r.ts, r.rule_key, r.action) for r in got] == [
+        (D + dt.timedelta(hours=3), key(0), "hold"), (D + dt.timedelta(hours=8), key(5), "hold")]
+
+
+def test_returns_shift_by_hours(spark):
+    vals = [(0, 10.0), (1, 11.0), (2, 0.0), (3, 5.0), (5, 6.0), (6, None), (7, 7.0)]
+    df = spark.createDataFrame([(D + dt.timedelta(hours=h), v) for h, v in vals], "ts timestamp, v double")
+    back = {r.ts: r.r for r in S.hourly_returns(df).collect()}
+    fwd = {r.ts: r.r for r in S.hourly_returns(df, 2, forward=True).collect()}
+    v = dict(vals)
+
+    def ret(now, base):
+        a, b = v.get(now), v.get(base)
+        return None if a is None or b is None or b == 0 else a / b - 1
+
+    h = lambda k: D + dt.timedelta(hours=k)
+    assert back == {h(k): ret(k, k - 1) for k, _ in vals}
+    assert fwd == {h(k): ret(k + 2, k) for k, _ in vals}
+    assert back[h(3)] is None and back[h(5)] is None and fwd[h(5)] == 7.0 / 6.0 - 1
