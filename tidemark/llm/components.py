@@ -5,32 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
+from tidemark.llm.tables import Scratch
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``).
+    """``node`` and ``component`` (its smallest node) for every linked node of ``links`` (``a``, ``b``).
 
-    In each round every node moves to the smallest node among itself and its
-    neighbours, and links inside a node vanish; their number shrinks quickly.
-    Each round is stored in the shared checkpoint folder.  Nothing is gathered.
+    Nodes are longs; links of a node with itself and nulls do not count.  In
+    each round every node moves to the first node among itself and its
+    neighbours, and links inside a node vanish.  "First" is by a hash that maps
+    longs one to one, so that long chains shrink by a fixed share per round,
+    whatever their numbering.  Nothing is gathered in one place.
     """
-    checkpoint_root(links.sparkSession)
-    links = links.where("a != b").select("a", "b").distinct().checkpoint()
-    found = None
+    scratch = Scratch(links.sparkSession, "components")
+    links = scratch.store(links.where("a != b").select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"),
+                                                       F.col("a").alias("x"), F.col("b").alias("y")).distinct())
+    names = links.select(F.col("a").alias("node"), F.col("x").alias("name")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("y").alias("name"))).distinct()
+    first, found, moves = links, None, None
+    links = links.select("a", "b")
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = (both.groupBy("a").agg(F.min("b").alias("to"))
-                 .select(F.col("a").alias("node"), F.least("a", "to").alias("to")).checkpoint())
-        if found is None:
-            found = moves.withColumnRenamed("to", "component")
-        else:
-            found = (found.join(moves.withColumnRenamed("node", "component"), "component", "left")
-                     .select("node", F.coalesce("to", "component").alias("component")).checkpoint())
+        moves = scratch.store(both.groupBy("a").agg(F.min("b").alias("to"))
+                              .select(F.col("a").alias("node"), F.least("a", "to").alias("to")))
+        before = found
+        found = moves.withColumnRenamed("to", "component") if before is None else scratch.store(
+            before.join(moves.withColumnRenamed("node", "component"), "component", "left")
+            .select("node", F.coalesce("to", "component").alias("component")))
         to = lambda c: moves.select(F.col("node").alias(c), F.col("to").alias(f"{c}_to"))
-        links = (links.join(to("a"), "a").join(to("b"), "b").where("a_to != b_to")
-                 .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b"))
-                 .distinct().checkpoint())
+        rest = scratch.store(links.join(to("a"), "a").join(to("b"), "b").where("a_to != b_to")
+                             .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct())
+        scratch.drop(before, links)
+        links = rest
     if found is None:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return found
+        return first.select(F.col("x").alias("node"), F.col("y").alias("component"))
+    named = found.join(names, "node")
+    smallest = named.groupBy("component").agg(F.min("name").alias("smallest"))
+    return named.join(smallest, "component").select(F.col("name").alias("node"), F.col("smallest").alias("component"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.session import checkpoint_root
+from tidemark.llm.tables import Scratch
 
 BLOCK_SETS = 1000
 #: Size of the table of frequent n-grams.  It only decides the common order.
@@ -185,9 +185,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows that repeat an id are kept, each with its own text.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
+    scratch = Scratch(spark, "similar")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    scan = _scan(docs, width).checkpoint()
+    scan = scratch.store(_scan(docs, width))
     sets = scan.where("doc_id is not null").select("doc_id", "n", "set")
     common = (scan.where("gram is not null").groupBy("gram").agg(F.sum("times").alias("times"))
               .orderBy(F.desc("times"), "gram").limit(FREQUENT).toPandas())
@@ -201,8 +201,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     meets = listed.join(shared, "gram").select(F.col("set").alias("a"), F.col("hub").alias("b"))
     areas = components(meets)
 
-    one_each = (sets.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-                .join(areas.withColumnRenamed("node", "set"), "set").checkpoint())
+    one_each = scratch.store(
+        sets.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+        .join(areas.withColumnRenamed("node", "set"), "set"))
     sizes = one_each.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     small = F.col("size") <= BLOCK_SETS
     total = sizes.where(small).agg(F.sum("size")).first()[0] or 0

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import Merger
-from tidemark.session import checkpoint_root
+from tidemark.llm.tables import Scratch
 
 GROUP_ITEMS = 100_000
 
@@ -100,10 +100,9 @@ def pack(items: DataFrame, key: list[str], length: Column, capacity: int, nearly
     each other without gaps.  Rows that repeat a key are packed one by one.
     Existing columns of the two names are replaced.
     """
-    spark = items.sparkSession
-    checkpoint_root(spark)
-    items = (items.drop("sequence_id", "offset").withColumn("_size", length.cast("long"))
-             .withColumn("_bin", F.monotonically_increasing_id()).checkpoint())
+    scratch = Scratch(items.sparkSession, "packing")
+    items = scratch.store(items.drop("sequence_id", "offset").withColumn("_size", length.cast("long"))
+                          .withColumn("_bin", F.monotonically_increasing_id()))
     placed = items.withColumn("_at", F.lit(0).cast("long"))
     rest = items.select("_bin", F.col("_size"), F.xxhash64(*key).alias("_deal"))
     count = items.count()
@@ -111,8 +110,9 @@ def pack(items: DataFrame, key: list[str], length: Column, capacity: int, nearly
 
     while True:
         level += 1
-        step = (rest.withColumn("_group", F.pmod("_deal", F.lit(groups))).groupBy("_group")
-                .applyInPandas(_pack_group(level, capacity), "_bin long, _next long, _add long, _fill long").checkpoint())
+        step = scratch.store(
+            rest.withColumn("_group", F.pmod("_deal", F.lit(groups))).groupBy("_group")
+            .applyInPandas(_pack_group(level, capacity), "_bin long, _next long, _add long, _fill long"))
         placed = (placed.join(step.select("_bin", "_next", "_add"), "_bin", "left")
                   .withColumn("_at", F.col("_at") + F.coalesce("_add", F.lit(0)))
                   .withColumn("_bin", F.coalesce("_next", "_bin")).drop("_next", "_add"))

@@ -76,7 +76,7 @@ class Classifier:
         y = np.where(np.asarray(labels) == 1, 1.0, -1.0)
         shapes: dict[str, int] = {}
         rows = [features(t, shapes) for t in texts]
-        held = np.arange(len(rows)) % calibrate_every == 0
+        held = np.where(y > 0, np.cumsum(y > 0), np.cumsum(y < 0)) % calibrate_every == 0
         self.weights = np.zeros(1 << BITS, np.float32)
         self.slope, self.offset = 1.0, 0.0
         if len(set(y[~held])) < 2:  # nothing to tell apart: one probability for all
