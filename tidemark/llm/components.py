@@ -22,23 +22,15 @@ def components(links: DataFrame) -> DataFrame:
                                                        F.col("a").alias("x"), F.col("b").alias("y")).distinct())
     names = links.select(F.col("a").alias("node"), F.col("x").alias("name")).unionByName(
         links.select(F.col("b").alias("node"), F.col("y").alias("name"))).distinct()
-    first, found, moves = links, None, None
+    named = names.withColumn("component", F.col("node"))
     links = links.select("a", "b")
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = scratch.store(both.groupBy("a").agg(F.min("b").alias("to"))
-                              .select(F.col("a").alias("node"), F.least("a", "to").alias("to")))
-        before = found
-        found = moves.withColumnRenamed("to", "component") if before is None else scratch.store(
-            before.join(moves.withColumnRenamed("node", "component"), "component", "left")
-            .select("node", F.coalesce("to", "component").alias("component")))
-        to = lambda c: moves.select(F.col("node").alias(c), F.col("to").alias(f"{c}_to"))
-        rest = scratch.store(links.join(to("a"), "a").join(to("b"), "b").where("a_to != b_to")
-                             .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct())
-        scratch.drop(before, links)
-        links = rest
-    if found is None:
-        return first.select(F.col("x").alias("node"), F.col("y").alias("component"))
-    named = found.join(names, "node")
+        moves = scratch.store(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("to")))
+        named = (named.join(moves.withColumnRenamed("a", "component"), "component", "left")
+                 .select("node", "name", F.coalesce("to", "component").alias("component")))
+        a, b = moves.withColumnRenamed("to", "a_to"), moves.withColumnsRenamed({"a": "b", "to": "b_to"})
+        links = scratch.store(links.join(a, "a").join(b, "b").where("a_to != b_to")
+                              .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct())
     smallest = named.groupBy("component").agg(F.min("name").alias("smallest"))
     return named.join(smallest, "component").select(F.col("name").alias("node"), F.col("smallest").alias("component"))

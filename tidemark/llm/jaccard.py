@@ -20,16 +20,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.arrays import distinct
 from tidemark.llm.components import components
-from tidemark.llm.tables import Scratch
+from tidemark.llm.tables import Scratch, dense_table
 
-BLOCK_SETS = 1000
-#: Size of the table of frequent n-grams.  It only decides the common order.
-FREQUENT = 400_000
-FILTER_BITS = 1 << 26
+BLOCK_SETS = 2000
+#: Buckets of the tables that are sent to all tasks.  They order n-grams and skip
+#: texts early; sharing a bucket costs time, never a link.
+BUCKETS = 1 << 24
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,7 +50,7 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     for i in range(width):
         total = (total ^ h[i:len(h) - width + 1 + i]) * _ODD
         total ^= total >> np.uint64(29)
-    return np.unique(total)
+    return distinct(total)
 
 
 def required(n: int, percent: int) -> int:
@@ -114,17 +116,15 @@ def _scan(docs: DataFrame, width: int) -> DataFrame:
                                 "set": [xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]}
                                ).astype({"n": "int64", "set": "uint64"}).assign(
                                    set=lambda d: d["set"].to_numpy().view(np.int64), gram=None, times=None)
-            grams, times = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            again = times > 1
-            yield pd.DataFrame({"doc_id": None, "n": None, "set": None,
-                                "gram": grams[again].view(np.int64), "times": times[again]})
+            grams = np.sort(np.concatenate([np.empty(0, np.uint64), *sets]))
+            again = distinct(grams[1:][grams[1:] == grams[:-1]])
+            times = np.searchsorted(grams, again, "right") - np.searchsorted(grams, again)
+            yield pd.DataFrame({"doc_id": None, "n": None, "set": None, "gram": again.view(np.int64), "times": times})
     return docs.mapInPandas(run, "doc_id long, n long, set long, gram long, times long")
 
 
-def _first_grams(docs: DataFrame, width: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _first_grams(docs: DataFrame, width: int, percent: int, weights: Broadcast) -> DataFrame:
     """The rarest n-grams of each set: as many as surely hold one of any similar set."""
-    frequent, times = common
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done: set[int] = set()
         for pdf in batches:
@@ -135,10 +135,7 @@ def _first_grams(docs: DataFrame, width: int, percent: int, common: tuple[np.nda
                 if not len(own) or name in done:
                     continue
                 done.add(name)
-                weight = np.zeros(len(own), np.int64)
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
-                    weight = np.where(frequent[at] == own, times[at], 0)
+                weight = weights.value[(own % np.uint64(BUCKETS)).astype(np.int64)]
                 keep = len(own) - required(len(own), percent) + 1
                 grams.append(own[np.argsort(weight, kind="stable")[:keep]])
                 names.append(np.full(keep, name, np.uint64))
@@ -148,31 +145,44 @@ def _first_grams(docs: DataFrame, width: int, percent: int, common: tuple[np.nda
 
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that may have a ``doc_id`` of ``wanted``, by a bitmap of fixed size.
+    """Rows of ``docs`` that may have a ``doc_id`` of ``wanted``, by a table of fixed size.
 
     It keeps most texts that are not needed from being shuffled; the join that
     follows removes the rest.
     """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    page = 1 << 15
-
-    def fill(pdf: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(page, bool)
-        bits[pdf["bit"].to_numpy() % page] = True
-        return pd.DataFrame({"page": [int(pdf["page"].iloc[0])], "bits": [np.packbits(bits).tobytes()]})
-
-    pages = (wanted.select(bit.alias("bit")).distinct().withColumn("page", F.floor(F.col("bit") / page).cast("int"))
-             .groupBy("page").applyInPandas(fill, "page int, bits binary").collect())
-    table = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in pages:
-        table[row.page * page // 8:(row.page + 1) * page // 8] = np.frombuffer(row.bits, np.uint8)
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS))
+    table = dense_table(wanted.select(bucket.alias("bucket")).distinct().withColumn("value", F.lit(1)), BUCKETS)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf("boolean")
-    def may_be(bits: pd.Series) -> pd.Series:
-        b = bits.to_numpy()
-        return pd.Series((shared.value[b >> 3] >> (7 - (b & 7)).astype(np.uint8) & 1).astype(bool))
-    return docs.where(may_be(bit))
+    def may_be(buckets: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[buckets.to_numpy()] > 0)
+    return docs.where(may_be(bucket))
+
+
+def _places(sets: DataFrame, percent: int) -> DataFrame:
+    """Where each set is searched, so that similar ones meet in groups of bounded size.
+
+    Small components share groups.  Sets of a large one meet by size: with
+    classes a factor of ``100 / percent`` wide, similar sets are in one class or
+    in neighbouring ones.  Groups that are still too large are dealt into
+    blocks, and every two blocks meet.
+    """
+    sizes = sets.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    small = F.col("size") <= BLOCK_SETS
+    total = sizes.where(small).agg(F.sum("size")).first()[0] or 0
+    shelf = F.pmod(F.xxhash64("component"), F.lit(-(-total * 2 // BLOCK_SETS) or 1))
+    level = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) if percent < 100 else F.col("n")).cast("long")
+    found = sets.join(sizes, "component").select(
+        "doc_id", "set", F.when(small, shelf).otherwise(F.col("component")).alias("area"),
+        F.explode(F.when(small, F.array(F.lit(-9).cast("long"))).otherwise(F.array(level, level + 1))).alias("region"))
+    counts = found.groupBy("area", "region").agg(F.count(F.lit(1)).alias("size"))
+    blocks = F.when(F.col("region") == -9, 1).otherwise(F.ceil(F.col("size") / BLOCK_SETS)).cast("int")
+    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    return (found.join(counts.withColumn("blocks", blocks), ["area", "region"]).withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("doc_id", "set", "area", "region", "block",
+                    F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -189,30 +199,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     scan = scratch.store(_scan(docs, width))
     sets = scan.where("doc_id is not null").select("doc_id", "n", "set")
-    common = (scan.where("gram is not null").groupBy("gram").agg(F.sum("times").alias("times"))
-              .orderBy(F.desc("times"), "gram").limit(FREQUENT).toPandas())
-    frequent = common["gram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(frequent)
-    listed = _first_grams(docs, width, percent, (frequent[order], common["times"].to_numpy(np.int64)[order]))
+    often = (scan.where("gram is not null").groupBy(F.pmod("gram", F.lit(BUCKETS)).alias("bucket"))
+             .agg(F.least(F.lit(255), F.ceil(12 * F.log2(1 + F.sum("times")))).alias("value")))
+    weights = spark.sparkContext.broadcast(dense_table(often, BUCKETS))
+    listed = _first_grams(docs, width, percent, weights)
 
     # Sets that share a rare n-gram, each with the first of them.
-    listed = listed.distinct()
+    listed = listed.where("gram is not null").distinct()  # the filter lets both uses below share one shuffle
     shared = listed.groupBy("gram").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub != last")
     meets = listed.join(shared, "gram").select(F.col("set").alias("a"), F.col("hub").alias("b"))
     areas = components(meets)
 
     one_each = scratch.store(
-        sets.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+        sets.where("n > 0").groupBy("set", "n").agg(F.min("doc_id").alias("doc_id"))
         .join(areas.withColumnRenamed("node", "set"), "set"))
-    sizes = one_each.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    small = F.col("size") <= BLOCK_SETS
-    total = sizes.where(small).agg(F.sum("size")).first()[0] or 0
-    shelf = F.pmod(F.xxhash64("component"), F.lit(-(-total * 2 // BLOCK_SETS) or 1))
-    blocks = F.when(small, 1).otherwise(F.ceil(F.col("size") / BLOCK_SETS)).cast("int")
-    placed = (one_each.join(sizes, "component")
-              .select("doc_id", "set", F.when(small, shelf).otherwise(F.col("component")).alias("area"),
-                      small.alias("small"), blocks.alias("blocks"))
-              .withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")))
+    placed = _places(one_each, percent)
 
     @F.pandas_udf("array<long>")
     def grams(text: pd.Series, name: pd.Series) -> pd.Series:
@@ -229,10 +230,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     texts = _only(docs, one_each).join(placed, "doc_id").withColumn("grams", grams("text", "set"))
     texts = texts.drop("text").where("grams is not null")
-    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    links = (texts.withColumn("other", each)
-             .withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other"))
-             .groupBy("small", "area", "x", "y").applyInPandas(search, "a long, b long"))
+    links = texts.groupBy("area", "region", "x", "y").applyInPandas(search, "a long, b long")
     groups = components(links)
     named = (sets.where("n > 0").join(groups.withColumnRenamed("node", "set"), "set", "left")
              .withColumn("group", F.coalesce("component", "set")))

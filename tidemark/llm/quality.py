@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.llm.arrays import distinct
+
 BITS = 18
 _SHAPES = [(re.compile(r"[^\W\d_]*[a-zß-öø-ÿ][^\W\d_]*"), "a"), (re.compile(r"[^\W\d_]+"), "A"), (re.compile(r"\d+"), "0")]
 
@@ -45,7 +47,7 @@ def features(text: str, shapes: dict[str, int]) -> np.ndarray:
     shape[1:] += (name[1:] == name[:-1]).astype(np.uint32) * np.uint32(77_777)
     one = shape * np.uint32(2246822519) ^ np.uint32(1)
     two = (shape[1:] * np.uint32(3266489917) + shape[:-1]) * np.uint32(668265263) ^ np.uint32(2)
-    return np.unique(np.concatenate([three, one, two]) >> np.uint32(32 - BITS)).astype(np.int64)
+    return distinct(np.concatenate([three, one, two]) >> np.uint32(32 - BITS)).astype(np.int64)
 
 
 def fit_hinge(rows: list[np.ndarray], scale: np.ndarray, y: np.ndarray, cost: float = 1.0, epochs: int = 12,

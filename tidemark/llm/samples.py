@@ -22,5 +22,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, usable: C
     chosen = [known.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(half) for c in (0, 1)]
     picked = F.broadcast(chosen[0].unionByName(chosen[1]))  # max_rows ids
     return (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(picked, "doc_id")
-            .toPandas().sort_values("doc_id", key=lambda s: pd.util.hash_array(s.to_numpy()))
+            .toArrow().to_pandas().sort_values("doc_id", key=lambda s: pd.util.hash_array(s.to_numpy()))
             .drop_duplicates("doc_id")[["text", "label"]].reset_index(drop=True))

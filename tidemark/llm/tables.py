@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path
 
 
 class Scratch:
-    """Writes intermediate results of one job and removes those no longer needed.
+    """Writes intermediate results of one job below a folder of its own.
 
     A written table survives lost executors, and the plans that read it start
     afresh.  In loops this matters: ``checkpoint()`` keeps the size estimates of
@@ -16,20 +19,31 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
-        self.spark, self.root, self.tables = spark, scratch_path(spark, name), {}
+        self.spark, self.root, self.count = spark, scratch_path(spark, name), 0
 
     def store(self, df: DataFrame) -> DataFrame:
         """``df`` written as Parquet and read back."""
-        path = f"{self.root}/{len(self.tables)}"
+        self.count += 1
+        path = f"{self.root}/{self.count}"
         df.write.parquet(path)
-        found = self.spark.read.schema(df.schema).parquet(path)
-        self.tables[path] = found
-        return found
-
-    def drop(self, *tables: DataFrame | None) -> None:
-        """Delete tables that this object has written."""
-        for path, table in self.tables.items():
-            if any(table is t for t in tables):
-                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-                self.tables[path] = None
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+def dense_table(values: DataFrame, size: int) -> np.ndarray:
+    """An array of ``size`` bytes from rows of distinct ``bucket`` and ``value`` (0 to 255).
+
+    Its size does not depend on the data, so it may be sent to every task.
+    """
+    page = 1 << 16
+
+    def fill(pdf: pd.DataFrame) -> pd.DataFrame:
+        own = np.zeros(page, np.uint8)
+        own[pdf["bucket"].to_numpy() % page] = pdf["value"]
+        return pd.DataFrame({"page": [int(pdf["page"].iloc[0])], "own": [own.tobytes()]})
+
+    pages = (values.withColumn("page", F.shiftright("bucket", 16)).groupBy("page")
+             .applyInPandas(fill, "page long, own binary").toArrow())
+    table = np.zeros(size, np.uint8)
+    for number, own in zip(pages["page"].to_pylist(), pages["own"]):
+        table[number * page:(number + 1) * page] = np.frombuffer(own.as_buffer(), np.uint8)
+    return table

@@ -40,7 +40,7 @@ def choose_pivots(vectors: DataFrame, pivots: int, sample: int) -> dict[int, np.
     They come from a sample of at most ``sample`` rows, taken in hash order of
     their ids.  Pivots only steer the order of the work, never the result.
     """
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()
+    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow().to_pandas()
     chosen = {}
     for dim, group in rows.groupby(rows.v.map(len)):
         m = np.array(group.v.tolist(), dtype=float)
