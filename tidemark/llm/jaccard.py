@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -53,6 +54,11 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     return distinct(total)
 
 
+def set_name(grams: np.ndarray) -> int:
+    """A 64-bit hash that stands for a whole set; copies of a text share it."""
+    return xxhash.xxh3_64_intdigest(grams.tobytes())
+
+
 def required(n: int, percent: int) -> int:
     """Overlap that a set of ``n`` needs with any set similar to it."""
     return -(-n * percent // 100)
@@ -109,29 +115,33 @@ def divide_skip(sets: list[np.ndarray], percent: int, block: np.ndarray | None =
 
 def _scan(docs: DataFrame, width: int) -> DataFrame:
     """Per document its set's size and hash; besides, n-grams that recur within a batch."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            sets = [shingles(t, width) for t in pdf["text"]]
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "n": [len(s) for s in sets],
-                                "set": [xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]}
-                               ).astype({"n": "int64", "set": "uint64"}).assign(
-                                   set=lambda d: d["set"].to_numpy().view(np.int64), gram=None, times=None)
-            grams = np.sort(np.concatenate([np.empty(0, np.uint64), *sets]))
+    names = ["doc_id", "n", "set", "gram", "times"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(t, width) for t in batch["text"].to_pylist()]
+            none = pa.nulls(len(sets), pa.int64())
+            found = np.array([set_name(s) for s in sets], np.uint64).view(np.int64)
+            yield pa.record_batch([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(found),
+                                   none, none], names=names)
+            grams = np.concatenate([np.empty(0, np.uint64), *sets])
+            grams.sort()
             again = distinct(grams[1:][grams[1:] == grams[:-1]])
             times = np.searchsorted(grams, again, "right") - np.searchsorted(grams, again)
-            yield pd.DataFrame({"doc_id": None, "n": None, "set": None, "gram": again.view(np.int64), "times": times})
-    return docs.mapInPandas(run, "doc_id long, n long, set long, gram long, times long")
+            none = pa.nulls(len(again), pa.int64())
+            yield pa.record_batch([none, none, none, pa.array(again.view(np.int64)), pa.array(times)], names=names)
+    return docs.mapInArrow(run, "doc_id long, n long, set long, gram long, times long")
 
 
 def _first_grams(docs: DataFrame, width: int, percent: int, weights: Broadcast) -> DataFrame:
     """The rarest n-grams of each set: as many as surely hold one of any similar set."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        for pdf in batches:
-            grams, names = [], []
-            for text in pdf["text"]:
+        for batch in batches:
+            grams, names = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+            for text in batch["text"].to_pylist():
                 own = shingles(text, width)
-                name = xxhash.xxh3_64_intdigest(own.tobytes())
+                name = set_name(own)
                 if not len(own) or name in done:
                     continue
                 done.add(name)
@@ -139,9 +149,8 @@ def _first_grams(docs: DataFrame, width: int, percent: int, weights: Broadcast)
                 keep = len(own) - required(len(own), percent) + 1
                 grams.append(own[np.argsort(weight, kind="stable")[:keep]])
                 names.append(np.full(keep, name, np.uint64))
-            flat = lambda parts: np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
-            yield pd.DataFrame({"gram": flat(grams), "set": flat(names)})
-    return docs.select("text").mapInPandas(run, "gram long, set long")
+            yield pa.record_batch([pa.array(np.concatenate(x).view(np.int64)) for x in (grams, names)], names=["gram", "set"])
+    return docs.select("text").mapInArrow(run, "gram long, set long")
 
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -205,7 +214,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     listed = _first_grams(docs, width, percent, weights)
 
     # Sets that share a rare n-gram, each with the first of them.
-    listed = listed.where("gram is not null").distinct()  # the filter lets both uses below share one shuffle
+    listed = scratch.store(listed.distinct())
     shared = listed.groupBy("gram").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub != last")
     meets = listed.join(shared, "gram").select(F.col("set").alias("a"), F.col("hub").alias("b"))
     areas = components(meets)
@@ -215,21 +224,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .join(areas.withColumnRenamed("node", "set"), "set"))
     placed = _places(one_each, percent)
 
-    @F.pandas_udf("array<long>")
-    def grams(text: pd.Series, name: pd.Series) -> pd.Series:
-        own = [shingles(t, width) for t in text]  # a repeated id may come with another text
-        return pd.Series([g.view(np.int64) if xxhash.xxh3_64_intdigest(g.tobytes()) == n % 2**64 else None
-                          for g, n in zip(own, name)], dtype=object)
-
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        lists = [shingles(t, width) for t in pdf["text"]]
         names = pdf["set"].to_numpy()
-        lists = [np.asarray(g, np.int64).view(np.uint64) for g in pdf["grams"]]
+        # Where an id is repeated, it may come with another text.
+        own = np.flatnonzero(np.array([set_name(s) for s in lists], np.uint64).view(np.int64) == names)
         across = pdf["x"].iloc[0] != pdf["y"].iloc[0]
-        links = divide_skip(lists, percent, pdf["block"].to_numpy() if across else None)
+        links = divide_skip([lists[i] for i in own], percent, pdf["block"].to_numpy()[own] if across else None)
+        names = names[own]
         return pd.DataFrame([(names[a], names[b]) for a, b in links], columns=["a", "b"]).astype("int64")
 
-    texts = _only(docs, one_each).join(placed, "doc_id").withColumn("grams", grams("text", "set"))
-    texts = texts.drop("text").where("grams is not null")
+    texts = _only(docs, one_each).join(placed, "doc_id")
     links = texts.groupBy("area", "region", "x", "y").applyInPandas(search, "a long, b long")
     groups = components(links)
     named = (sets.where("n > 0").join(groups.withColumnRenamed("node", "set"), "set", "left")
