@@ -32,7 +32,7 @@ _GAP = re.compile(r"(?<=\S) (?=\S)")
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts are encoded so many characters at a time, and so many fragments are remembered.
 CHARS_AT_ONCE = 3_000_000
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -131,27 +131,31 @@ class Merger:
         head, *rest = _GAP.split(text)
         return [head, *(" " + r for r in rest)]
 
-    def _words(self, fragment: str) -> list[bytes]:
-        """Words of a fragment in its normal form."""
-        if self.by_word and not fragment.isascii():
-            # Letters are lowered one by one, so a final sigma stays a plain one.
-            fragment = unicodedata.normalize("NFC", fragment).replace("Σ", "σ")
-        if self.by_word:
-            fragment = fragment.lower()
-        return [w.encode("utf-8", "surrogatepass") for w in self.words.findall(fragment)]
-
     def encode_fragments(self, fragments: list[str]) -> list[bytes]:
         """Ids of each fragment as little-endian 32-bit numbers."""
-        words, counts = [], []
+        # A word of letters only is the most frequent fragment, and needs no splitting.
+        by_word, find, words, counts = self.by_word, self.words.findall, [], []
+        special = self.special_text.search("\n".join(fragments)) is not None
         for f in fragments:
-            own = [] if self.special_text.search(f) else self._words(f)
-            words += own
-            counts.append(len(own))
+            if special and self.special_text.search(f):
+                counts.append(0)
+                continue
+            if by_word:
+                if not f.isascii():  # letters are lowered one by one, so a final sigma stays a plain one
+                    f = unicodedata.normalize("NFC", f).replace("Σ", "σ")
+                f = f.lower()
+            if f.isalpha() or not by_word and f[:1] == " " and f[1:].isalpha():
+                words.append(f.encode("utf-8", "surrogatepass"))
+                counts.append(1)
+            else:
+                own = find(f)
+                words += [w.encode("utf-8", "surrogatepass") for w in own]
+                counts.append(len(own))
         ids, ends = self.encode_words(words)
         raw = ids.tobytes()
         at = (4 * np.append(0, ends)[np.cumsum([0, *counts])]).tolist()
         found = [raw[i:j] for i, j in zip(at, at[1:])]
-        for i, f in enumerate(fragments):
+        for i, f in enumerate(fragments if special else []):
             if not counts[i] and (parts := self.special_text.split(f))[1:]:
                 found[i] = b"".join(self.special[p].to_bytes(4, "little") if p in self.special
                                     else self.encode_fragments([p])[0] for p in parts)
@@ -172,7 +176,7 @@ class Merger:
     def _flush(self, texts: list[list[str]], known: dict[str, bytes]) -> Iterator[bytes]:
         if len(known) > REMEMBERED:
             known.clear()
-        new = list({f for t in texts for f in t if f not in known})
+        new = list(set().union(*texts) - known.keys())
         for i in range(0, len(new), 50_000):
             known.update(zip(new[i:i + 50_000], self.encode_fragments(new[i:i + 50_000])))
         for t in texts:
