@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 CELLS = 24
 GROWTH = 4
+PAIRS_AT_ONCE = 500
 _HASHES = 3
 
 
@@ -154,8 +155,10 @@ def compare(left: Column, right: Column) -> Column:
     """
     @F.pandas_udf("likeness double, removed array<long>, added array<long>")
     def run(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-        a, b = _sets(a), _sets(b)
-        rows = [(1 - (len(x) + len(y)) / max(1, len(p) + len(q)), x.view(np.int64), y.view(np.int64))
-                for p, q, (x, y) in zip(a, b, peel(a, b))]
+        rows = []
+        for at in range(0, len(a), PAIRS_AT_ONCE):
+            left, right = (_sets(s.iloc[at:at + PAIRS_AT_ONCE]) for s in (a, b))
+            rows += [(1 - (len(x) + len(y)) / max(1, len(p) + len(q)), x.view(np.int64), y.view(np.int64))
+                     for p, q, (x, y) in zip(left, right, peel(left, right))]
         return pd.DataFrame(rows, columns=["likeness", "removed", "added"])
     return run(left, right)

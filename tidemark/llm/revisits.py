@@ -95,9 +95,7 @@ def resolve_revisits(captures: DataFrame, slice_by: str = "day") -> DataFrame:
            .select("record_id", F.col("headers").alias("fresh")))
     stored = (captures.where(F.col("status") == 200).dropDuplicates(["record_id"])
               .select(F.col("record_id").alias("stored_id"), F.col("headers").alias("stored"), "payload"))
-    return (found.join(own, "record_id", "left")
-            .withColumn("stored_id", F.when(taken, F.col("base_id")))
-            .join(stored, "stored_id", "left")
-            .select("record_id", "url_key", "fetched_at", "base_id", "state",
-                    F.when(taken, merge_headers(F.col("stored"), F.col("fresh")))
-                    .otherwise(F.col("fresh")).alias("headers"), "payload"))
+    found = found.join(own, "record_id", "left").withColumnRenamed("fresh", "headers")
+    merged = (found.where(taken).join(stored, F.col("base_id") == F.col("stored_id"))
+              .withColumn("headers", merge_headers(F.col("stored"), F.col("headers"))).drop("stored_id", "stored"))
+    return merged.unionByName(found.where(~taken), allowMissingColumns=True)
