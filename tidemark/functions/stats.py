@@ -11,14 +11,15 @@ def clean_double(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-# Relative spread under which a side counts as constant: hourly means of equal
-# readings can differ in the last bit, and r of such a side is noise.
-CONSTANT_REL_TOL = 1e-12
+def varies(lo: Column, hi: Column) -> Column:
+    """True when values between ``lo`` and ``hi`` are not all equal."""
+    return hi > lo
 
 
-def varies(lo: Column, hi: Column, rel: float = CONSTANT_REL_TOL) -> Column:
-    """True when values between ``lo`` and ``hi`` are not all (nearly) equal."""
-    return (hi - lo) > F.lit(rel) * F.greatest(F.abs(lo), F.abs(hi))
+def exact_mean(x: str) -> Column:
+    """Mean of a group; of equal readings it is that reading, without a rounding error
+    that would make a constant series seem to vary."""
+    return F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x))
 
 
 def pearson_moments(x: str, y: str) -> list[Column]:

@@ -10,6 +10,8 @@ record never fails a job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,11 @@ def ceil_hour(ts: Column) -> Column:
     """The first whole hour at or after ``ts``."""
     h = F.date_trunc("hour", ts)
     return F.when(h == ts, h).otherwise(h + F.expr("INTERVAL 1 HOUR"))
+
+
+def instant(x: dt.date | dt.datetime) -> Column:
+    """A timestamp literal.  A date or a datetime without zone is UTC, whatever the
+    zone of the machine that builds the plan."""
+    if not isinstance(x, dt.datetime):
+        x = dt.datetime.combine(x, dt.time())
+    return F.lit(x if x.tzinfo else x.replace(tzinfo=dt.timezone.utc)).cast("timestamp")

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import qualify_series
-from tidemark.functions.timeparse import ceil_hour
+from tidemark.functions.stats import exact_mean
+from tidemark.functions.timeparse import ceil_hour, instant
 
 def one_hour():
     """A one-hour interval literal."""
@@ -44,7 +45,7 @@ def time_spine(spark: SparkSession, start: dt.datetime, end: dt.datetime) -> Dat
     """One row per hour from ``start`` to ``end`` inclusive."""
     n = hours_between(start, end)
     return spark.range(n).select(
-        (F.lit(start).cast("timestamp") + F.make_dt_interval(F.lit(0), F.col("id"))).alias("ts"))
+        (instant(start) + F.make_dt_interval(F.lit(0), F.col("id"))).alias("ts"))
 
 
 def with_series(obs: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def with_series(obs: DataFrame) -> DataFrame:
 
 def as_ts(x) -> Column:
     """A spine bound given as a datetime or as a per-row Column."""
-    return x if isinstance(x, Column) else F.lit(x).cast("timestamp")
+    return x if isinstance(x, Column) else instant(x)
 
 
 def _seq(lo: Column, hi: Column) -> Column:
@@ -126,7 +127,7 @@ def asof_buckets(obs: DataFrame, start: dt.datetime, end: dt.datetime,
 def hourly_buckets(obs: DataFrame, how: str = "mean",
                    keys=("series", "source", "entity")) -> DataFrame:
     """One row per series and hour ``[h, h + 1)`` with a non-null value."""
-    agg = {"mean": F.avg("value"), "max": F.max("value")}[how]
+    agg = {"mean": exact_mean("value"), "max": F.max("value")}[how]
     return (obs.where(F.col("value").isNotNull())
             .groupBy(*keys, F.date_trunc("hour", F.col("ts")).alias("b"))
             .agg(agg.alias("v")))
@@ -136,7 +137,7 @@ def resample_mean(obs: DataFrame) -> DataFrame:
     """Hourly mean and count of every series over its whole history."""
     return (with_series(obs).where(F.col("value").isNotNull())
             .groupBy("series", "source", F.date_trunc("hour", F.col("ts")).alias("hour"))
-            .agg(F.avg("value").alias("value"), F.count("value").alias("n")))
+            .agg(exact_mean("value").alias("value"), F.count("value").alias("n")))
 
 
 def align_asof(obs: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

@@ -35,7 +35,9 @@ def state_tokens(aligned: DataFrame, k: int = 256, seed: int = 7, max_iter: int
     """``ts, token`` with ``token`` in ``[0, k)``: the nearest codebook centre."""
     vec = hour_vectors(aligned)
     n = vec.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter,
+    if n < k:
+        raise ValueError(f"a codebook of {k} tokens needs at least {k} hours, got {n}")
+    model = KMeans(k=k, seed=seed, maxIter=max_iter,
                    featuresCol="features", predictionCol="token").fit(vec)
     return model.transform(vec).select("ts", F.col("token").cast("int"))
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timeparse import instant
 from tidemark.operators import align as A
 from tidemark.operators import correlate as K
 from tidemark.operators import observations as O
@@ -35,7 +36,7 @@ def chosen_loads_by_run(loads: DataFrame, as_ofs: list[dt.datetime]) -> DataFram
     with a generator over the short list of run dates (no join).
     """
     parsed = CAT.with_parsed_time(loads)
-    dates = F.array(*[F.lit(a).cast("timestamp") for a in as_ofs])
+    dates = F.array(*[instant(a) for a in as_ofs])
     fanned = parsed.select("*", F.explode(F.filter(dates, lambda a: a >= F.col("ingestion_time")))
                            .alias("as_of"))
     cols = ["data_key", "original_key", "load_id"]

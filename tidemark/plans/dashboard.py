@@ -100,4 +100,4 @@ def latest_snapshot_info(spark: SparkSession, data_dir: str, out_dir: str | None
     per_run = files.groupBy(F.regexp_extract("path", r"(run_id=[^/]+)", 1).alias("name")).agg(
         F.max("modificationTime").alias("modified"), F.sum("length").alias("size_bytes"),
         F.count(F.lit(1)).alias("files"))
-    return per_run.orderBy(F.col("name").desc()).limit(1)
+    return per_run.orderBy(F.desc("modified"), F.desc("name")).limit(1)

@@ -106,7 +106,7 @@ def network_records(uploads: DataFrame) -> DataFrame:
         pos = F.array_position(names, name)
         ok = (pos > 0) & F.try_element_at(F.col("metrics"), pos.cast("int"))
         txt = F.try_element_at(F.col("vals"), pos.cast("int"))
-        return F.when(ok & ~F.lower(F.trim(txt)).eqNullSafe("nan"), F.trim(txt).cast("double"))
+        return F.when(ok & ~F.lower(F.trim(txt)).eqNullSafe("nan"), F.trim(txt).try_cast("double"))
     return recs.select("ts", field("egg_id").alias("device"), field("z_score").alias("z"),
                        "modified", "seq")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import clean_symbol
 from tidemark.functions.stats import clean_double
-from tidemark.functions.timeparse import parse_iso_utc
+from tidemark.functions.timeparse import instant, parse_iso_utc
 
 PRICE_FIELDS = ("open", "high", "low", "close")
 BAR_FIELDS = PRICE_FIELDS + ("volume",)
@@ -65,5 +65,5 @@ def select_bars(bars: DataFrame, symbols, interval: str, start, end) -> DataFram
     """
     raw = bars.where(F.col("symbol").isin(list(symbols)) & (F.col("interval") == interval))
     rows = ingest_market_bars(raw)
-    return (rows.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    return (rows.where((F.col("ts") >= instant(start)) & (F.col("ts") < instant(end)))
             .select("entity", "ts", *BAR_FIELDS, "load_id", "row_in_load"))

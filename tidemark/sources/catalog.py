@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import entity_of, family_of
-from tidemark.functions.timeparse import parse_iso_utc
+from tidemark.functions.timeparse import instant, parse_iso_utc
 
 # Source families, in display order.
 FAMILIES = ("market", "planetary", "geomagnetic", "schumann", "gcp")
@@ -51,7 +51,7 @@ def latest_per_entity(loads: DataFrame, only_success: bool = False,
     """
     parsed = with_parsed_time(loads)
     if as_of is not None:
-        parsed = parsed.where(F.col("ingestion_time") <= F.lit(as_of))
+        parsed = parsed.where(F.col("ingestion_time") <= instant(as_of))
     if only_success:
         parsed = parsed.where((F.col("status") == "success") & F.col("data_key").isNotNull())
     cols = ["load_key", "status", "data_key", "original_key", "load_id", "ingestion_time"]
