@@ -1,9 +1,9 @@
 """Join documents whose sets of word n-grams are similar by the Jaccard measure.
 
 Two sets of at least 80 % similarity share 80 % of the larger one.  So if each
-set's n-grams are put in one common order, rare ones first, their first fifths
-have an n-gram in common.  Only these short lists of rare n-grams are shuffled;
-texts that meet in none of them cannot be similar.
+set's n-grams are put in one common order, rare ones first, their first quarters
+have several n-grams in common.  Only these short lists of rare n-grams are shuffled;
+texts that meet in fewer cannot be similar.
 
 Texts that do meet, directly or through others, are searched together in blocks
 of bounded size as a T-occurrence problem, by the DivideSkip method: for each
@@ -33,6 +33,9 @@ BLOCK_SETS = 2000
 #: Buckets of the tables that are sent to all tasks.  They order n-grams and skip
 #: texts early; sharing a bucket costs time, never a link.
 BUCKETS = 1 << 24
+#: One n-gram in so many is listed beyond the least number.  Similar sets then share
+#: several listed n-grams, and texts that share a single one by accident drop out.
+SPARE = 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -146,7 +149,7 @@ def _first_grams(docs: DataFrame, width: int, percent: int, weights: Broadcast)
                     continue
                 done.add(name)
                 weight = weights.value[(own % np.uint64(BUCKETS)).astype(np.int64)]
-                keep = len(own) - required(len(own), percent) + 1
+                keep = len(own) - required(len(own), percent) + 1 + len(own) // SPARE
                 grams.append(own[np.argsort(weight, kind="stable")[:keep]])
                 names.append(np.full(keep, name, np.uint64))
             yield pa.record_batch([pa.array(np.concatenate(x).view(np.int64)) for x in (grams, names)], names=["gram", "set"])
@@ -213,10 +216,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     weights = spark.sparkContext.broadcast(dense_table(often, BUCKETS))
     listed = _first_grams(docs, width, percent, weights)
 
-    # Sets that share a rare n-gram, each with the first of them.
+    # n-grams listed for several sets, of sets with enough of them for any similar set.
+    # A similar set may be smaller, and so list fewer; its least size counts.
     listed = scratch.store(listed.distinct())
-    shared = listed.groupBy("gram").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub != last")
-    meets = listed.join(shared, "gram").select(F.col("set").alias("a"), F.col("hub").alias("b"))
+    several = listed.groupBy("gram").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a != b")
+    met = scratch.store(listed.join(several, "gram", "left_semi"))
+    least = F.floor(F.ceil(F.col("n") * percent / 100) / SPARE) + 1
+    able = (met.groupBy("set").agg(F.count(F.lit(1)).alias("met"))
+            .join(sets.select("set", "n").distinct(), "set").where(F.col("met") >= least))
+    met = met.join(able, "set", "left_semi")
+    first = met.groupBy("gram").agg(F.min("set").alias("b"))
+    meets = met.join(first, "gram").select(F.col("set").alias("a"), "b")
     areas = components(meets)
 
     one_each = scratch.store(
