@@ -127,7 +127,9 @@ def peel(left: list[np.ndarray], right: list[np.ndarray], cells: int = CELLS) ->
 
 
 def _sets(column: pd.Series) -> list[np.ndarray]:
-    return [np.asarray([] if x is None else x, np.int64).view(np.uint64) for x in column]
+    """Digest sets of a column of digests or of texts."""
+    return [paragraph_digests(x) if x is None or isinstance(x, str) else np.asarray(x, np.int64).view(np.uint64)
+            for x in column]
 
 
 def digests(text: Column) -> Column:
@@ -139,7 +141,7 @@ def digests(text: Column) -> Column:
 
 
 def fingerprint(found: Column) -> Column:
-    """The fingerprint of a text, from its digests."""
+    """The fingerprint of a text, from the text itself or its digests."""
     @F.pandas_udf("string")
     def run(s: pd.Series) -> pd.Series:
         return pd.Series([sketch_text(d) for d in _sets(s)], dtype=object)
@@ -147,7 +149,7 @@ def fingerprint(found: Column) -> Column:
 
 
 def compare(left: Column, right: Column) -> Column:
-    """What differs between two versions, from their digests.
+    """What differs between two versions, each given as a text or by its digests.
 
     A struct of ``likeness`` (share of paragraphs that both have, 0 to 1; two
     empty texts are alike), ``removed`` and ``added`` (the recovered digests
