@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.llm.arrays import distinct
+
 CELLS = 24
 GROWTH = 4
 PAIRS_AT_ONCE = 500
@@ -51,9 +53,9 @@ def paragraph_digests(text: str | None, every: int = 8, longest: int = 64) -> np
         if piece := raw[at:end].strip():
             d = xxhash.xxh3_64_intdigest(piece)
             seen[d] = again = seen.get(d, -1) + 1
-            digests.append(xxhash.xxh3_64_intdigest(piece, seed=again) if again else d)
+            digests.append(xxhash.xxh3_64_intdigest(b"%s\0%d" % (piece, again)) if again else d)
         at = end
-    return np.array(digests, np.uint64)
+    return distinct(np.array(digests, np.uint64))  # a digest held twice could never be peeled
 
 
 def _add(cells: tuple[np.ndarray, ...], keys: np.ndarray, owner: np.ndarray, sign: np.ndarray, m: int) -> None:
