@@ -7,7 +7,7 @@ time wins (by ``seq``, its position in the load).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.sources import catalog
@@ -19,13 +19,16 @@ from tidemark.sources.weather import NUMERIC_FIELDS, parse_weather
 OBS_COLUMNS = ["source", "entity", "metric", "ts", "value", "seq", "load_ref"]
 
 
-def _last_per_time(df: DataFrame, keys, fields, seq: str) -> DataFrame:
-    """Per ``keys``, the fields of the row with the greatest ``seq``.
+def _last_per_time(df: DataFrame, keys, fields, seq: str, *more: Column) -> DataFrame:
+    """Per ``keys``, the numeric ``fields`` of the row with the greatest ``seq``, as ``r``.
 
-    Copies of a row share ``seq`` and values, so they collapse here too.
+    Copies of a row share ``seq`` and values, so they collapse here too.  Each
+    number has an aggregate of its own: Spark hashes those, whereas it would
+    sort all rows to pick a whole struct.  ``more`` aggregates are kept beside ``r``.
     """
-    best = F.max_by(F.struct(F.col(seq).alias("seq"), *fields), F.col(seq))
-    return df.groupBy(*keys).agg(best.alias("r"))
+    last = df.groupBy(*keys).agg(F.max(seq).alias("_seq"), *[F.max_by(c, F.col(seq)).alias(f"_last_{c}") for c in fields], *more)
+    picked = F.struct(F.col("_seq").alias("seq"), *[F.col(f"_last_{c}").alias(c) for c in fields])
+    return last.withColumn("r", picked).drop("_seq", *[f"_last_{c}" for c in fields])
 
 
 def market_observations(bars: DataFrame) -> DataFrame:
@@ -33,13 +36,11 @@ def market_observations(bars: DataFrame) -> DataFrame:
     provider pass-through columns in loads where they carry a value."""
     parsed = parse_bars(bars)
     flags = [F.bool_or(F.col(c).isNotNull()).alias(f"_has_{c}") for c in PASS_THROUGH]
-    best = F.max_by(F.struct(F.col("row_in_load").alias("seq"),
-                             *[F.col(c).cast("double").alias(c) for c in BAR_FIELDS + PASS_THROUGH]),
-                    F.col("row_in_load"))
     # Dedupe per load, entity and time; the per-load presence flags are a
     # second, partial aggregation joined back by load, so a hot load is never
     # gathered into one task.
-    dedup = parsed.groupBy("load_id", "entity", "ts").agg(best.alias("r"), *flags)
+    dedup = _last_per_time(parsed.withColumn("volume", F.col("volume").cast("double")), ["load_id", "entity", "ts"],
+                           BAR_FIELDS + PASS_THROUGH, "row_in_load", *flags)
     per_load = dedup.groupBy("load_id").agg(*[
         F.bool_or(f"_has_{c}").alias(f"_has_{c}") for c in PASS_THROUGH])
     dedup = dedup.drop(*[f"_has_{c}" for c in PASS_THROUGH]).join(per_load, "load_id")
@@ -55,8 +56,7 @@ def market_observations(bars: DataFrame) -> DataFrame:
 def weather_observations(weather: DataFrame) -> DataFrame:
     """Space-weather records as observations, entity = feed, non-null fields only."""
     parsed = parse_weather(weather)
-    dedup = _last_per_time(parsed, ["load_id", "feed", "ts"], [F.col(c) for c in NUMERIC_FIELDS],
-                           "row_in_load")
+    dedup = _last_per_time(parsed, ["load_id", "feed", "ts"], NUMERIC_FIELDS, "row_in_load")
     items = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(f"r.{c}").alias("value"))
                       for c in NUMERIC_FIELDS])
     ex = dedup.select("load_id", "feed", "ts", F.col("r.seq").alias("seq"),
@@ -70,8 +70,7 @@ def planetary_observations(ephemeris: DataFrame,
                            layout: EphemerisLayout = EphemerisLayout()) -> DataFrame:
     """Parsed ephemeris records as observations, entity = body id."""
     parsed = parse_ephemeris(ephemeris, layout)
-    dedup = _last_per_time(parsed, ["load_id", "body_id", "ts"],
-                           [F.col(c) for c in layout.fields], "seq")
+    dedup = _last_per_time(parsed, ["load_id", "body_id", "ts"], layout.fields, "seq")
     items = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(f"r.{c}").alias("value"))
                       for c in layout.fields])
     ex = dedup.select("load_id", "body_id", "ts", F.col("r.seq").alias("seq"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timeparse import instant
 from tidemark.operators import align as A
 from tidemark.operators import correlate as K
-from tidemark.operators import observations as O
+from tidemark.plans.common import observations_of
 from tidemark.session import materialize
 from tidemark.sources import catalog as CAT
 from tidemark.tables import Tables
@@ -53,9 +53,8 @@ def backfill(spark: SparkSession, data_dir: str, first_day: dt.date, last_day: d
              at: dt.time, days: int, lags, threshold: float) -> DataFrame:
     t = Tables(spark, data_dir)
     as_ofs = run_dates(first_day, last_day, at)
-    obs = (O.market_observations(t.bars).unionByName(O.weather_observations(t.weather))
-           .unionByName(O.upload_observations(t.uploads)))
-    per_run = obs.join(chosen_loads_by_run(t.loads, as_ofs), "load_ref")
+    chosen = chosen_loads_by_run(t.loads, as_ofs)
+    per_run = observations_of(t, chosen).join(chosen, "load_ref")
     end = F.date_trunc("hour", F.col("as_of")) + A.one_hour()
     start = end - F.make_dt_interval(F.lit(days))
     keys = ("as_of", "series", "source", "entity")

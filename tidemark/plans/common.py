@@ -28,19 +28,13 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.history_observations(observations(spark, data_dir), t.loads)
 
 
-def payloads(spark: SparkSession, data_dir: str, *, planetary: bool = False,
-             only_success: bool = False, as_of=None) -> DataFrame:
-    """Observations of each entity's newest usable load.
+def observations_of(t: Tables, refs: DataFrame, *, planetary: bool = False) -> DataFrame:
+    """Observations of the loads whose ``load_ref`` is in ``refs``.
 
-    The newest loads are chosen from the catalog first and the raw tables are
-    filtered to them before any parsing, so the job reads and parses one load
-    per entity instead of the whole history.  The chosen set has one row per
-    entity; adaptive execution broadcasts it when its measured size is small.
-    Alignment leaves planetary data out by default, as the ephemeris payload
-    is a text block and not part of the hourly grid of the screen.
+    The raw tables are filtered before any parsing, so loads that no one asked
+    for are neither parsed nor shuffled.  Adaptive execution broadcasts the
+    chosen loads when their measured size is small.
     """
-    t = Tables(spark, data_dir)
-    refs = O.chosen_loads(t.loads, only_success=only_success, as_of=as_of)
     ids = refs.select(F.col("load_ref").try_cast("bigint").alias("load_id")).where(F.col("load_id").isNotNull())
     keys = refs.select(F.col("load_ref").alias("file_key"))
     parts = [O.market_observations(t.bars.join(ids, "load_id", "left_semi")),
@@ -51,6 +45,19 @@ def payloads(spark: SparkSession, data_dir: str, *, planetary: bool = False,
     obs = parts[0]
     for p in parts[1:]:
         obs = obs.unionByName(p)
+    return obs
+
+
+def payloads(spark: SparkSession, data_dir: str, *, planetary: bool = False,
+             only_success: bool = False, as_of=None) -> DataFrame:
+    """Observations of each entity's newest usable load.
+
+    Alignment leaves planetary data out by default, as the ephemeris payload
+    is a text block and not part of the hourly grid of the screen.
+    """
+    t = Tables(spark, data_dir)
+    refs = O.chosen_loads(t.loads, only_success=only_success, as_of=as_of)
+    obs = observations_of(t, refs, planetary=planetary)
     return O.latest_payloads(obs, t.loads, only_success=only_success, as_of=as_of)
 
 

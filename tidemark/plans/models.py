@@ -170,14 +170,11 @@ def retrograde_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_formulas(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
-                      beam: int = 16, generations: int = 2) -> DataFrame:
-    """Beam search of formulas over the drivers that reproduce the target,
-    reported as the accuracy-simplicity front of everything scored."""
+                      steps: int = 3) -> DataFrame:
+    """Formulas of up to ``steps`` terms over the drivers that reproduce the
+    target, reported as the accuracy-simplicity front of everything scored."""
     m = materialize(feature_matrix(spark, data_dir, target))
-    scored = FO.discover(m, beam, generations)
-    front = FO.pareto_front(scored.withColumns({
-        "op": F.lit(None).cast("string"), "x": F.lit(None).cast("string"),
-        "y": F.lit(None).cast("string")}))
+    front = FO.pareto_front(FO.discover(m, steps))
     return front.select("complexity", "term", "loss", "score", "is_best", "equation")
 
 

@@ -23,13 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (set by the cluster to a shared
-    file system).  Only when it is unset, as in local tests, a fresh folder
-    under the system temporary directory is used and registered.
+    file system).  Only when it is unset in local mode, as in tests, a fresh
+    folder under the system temporary directory is used and registered; on a
+    cluster the executors could not see it, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="tidemark-ckpt-")

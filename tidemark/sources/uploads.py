@@ -204,6 +204,26 @@ def ingest_uploads(uploads: DataFrame, source: str | None = None) -> DataFrame:
     return long_records(recs).select("file_key", "source", "seq", "metric", "ts", "value")
 
 
+def _json_text(v: Column) -> Column:
+    """A field as JSON: plain numbers as such, other text quoted, NaN and empty cells null."""
+    t = F.trim(v)
+    text = F.to_json(F.array(v))
+    return (F.when(_is_empty(v) | (F.lower(t) == "nan"), F.lit("null"))
+            .when(t.rlike(r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$"), t)
+            .otherwise(F.substring(text, F.lit(2), F.length(text) - 2)))
+
+
+def json_records(files: DataFrame, *keep: str) -> DataFrame:
+    """Every data record of readable files as JSON text ``value``, with all its fields.
+
+    Records whose time does not parse are included.  ``keep`` names columns of
+    ``files`` to carry along.
+    """
+    rows = files.where("readable").select(*keep, "columns", F.explode("rows").alias("vals"))
+    fields = F.transform("columns", lambda k, i: F.concat(_json_text(k), F.lit(":"), _json_text(F.col("vals")[i])))
+    return rows.select(*keep, F.concat(F.lit("{"), F.concat_ws(",", fields), F.lit("}")).alias("value"))
+
+
 def convert_report(uploads: DataFrame) -> DataFrame:
     """Per readable file: record count and field names in file order."""
     return (read_upload_files(uploads).where(F.col("readable"))
