@@ -1,3 +1,4 @@
+import base64
 import os
 import random
 import zlib
@@ -28,6 +29,19 @@ def test_ids_equal_those_of_the_tokenizers_library():
             assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_long_texts_without_spaces_have_exact_ids():
+    rng = random.Random(5)
+    # Made up for the test: encoded data in one piece, and Chinese texts of random letters.
+    data = base64.b64encode(rng.randbytes(4_000_000)).decode()
+    chinese = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(5000)) + "。" for _ in range(400)]
+    for file in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(FOLDER, file)
+        library, merger = Tokenizer.from_file(path), bpe.Merger(path)
+        for texts in ([data], chinese):
+            for text, ids in zip(texts, merger.encode(texts, {}), strict=True):
+                assert np.array_equal(np.frombuffer(ids, "<u4"), library.encode(text, add_special_tokens=False).ids)
+
+
 def test_decoding_returns_the_text(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     texts = odd_texts(200)

@@ -23,7 +23,9 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NEVER = np.int64(1 << 40)
+#: A rank and a place share one number: 22 bits for the rank, 40 for the place.
+_PLACE_BITS = 40
+_NEVER = np.int64(1 << 22)
 #: White space of Unicode; str.split() also breaks at the separators 1C to 1F.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -102,12 +104,12 @@ class Merger:
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(ids):
             starts = np.flatnonzero(first)
-            best = np.minimum.reduceat(rank << 22 | np.arange(len(ids)) & (1 << 22) - 1, starts)
-            live = best < _NEVER << 22
+            best = np.minimum.reduceat(rank << _PLACE_BITS | np.arange(len(ids)), starts)
+            live = best < _NEVER << _PLACE_BITS
             lengths = np.diff(np.append(starts, len(ids)))
             keep = np.repeat(live, lengths)
             done.append((place[~keep], ids[~keep]))
-            at = best[live] & (1 << 22) - 1
+            at = best[live] & (1 << _PLACE_BITS) - 1
             ids[at] = self.merged[rank[at]]
             keep[at + 1] = False
             new = np.cumsum(keep)[at] - 1
