@@ -88,6 +88,19 @@ def test_decoding_keeps_no_child_of_a_dropped_parent():
         assert abs(total(keep) - max(total(k) for k in every if fits(k))) < 1e-9
 
 
+def test_a_head_ends_where_its_tags_are_omitted():
+    pages = {
+        "<html><head><title>T</title><meta charset=utf-8><p>One<p>two": "One\ntwo",
+        "<head><title>T</title><link href=a><h1>One</h1>two</body></html>": "One\ntwo",
+        "<head><title>The <body> tag</title><style>p{}</style><template><p>x</p></template>One": "One",
+        "<head><script>if (a<b) f() // don't</script><p>It's <b>one</b></p>": "It's one",
+        "<head><title>T</head><p>One": "One", "<head><script>x<body><p>One": "One", "<head><template>x</head><p>One": "One",
+    }
+    for html, text in pages.items():
+        page = extraction.Page(html)
+        assert page.kept_text(np.ones(len(page.tag))) == text, html
+
+
 def test_main_text_of_unseen_layouts(spark):
     rng = random.Random(9)
     words = ["river", "stone", "cloud", "tree", "house", "light", "door", "wind"]

@@ -31,13 +31,15 @@ from tidemark.session import checkpoint_root
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
                      r"""|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|aria-label|data-part)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_HEAD_END = re.compile(r"(?=</head\b|<body\b)", re.I)
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 BLOCKS = frozenset("html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table "
                    "tbody td tfoot th thead tr ul".split())
-#: Elements whose text is never part of a page's prose.
-SILENT = frozenset("head script style noscript template textarea select button svg iframe object title math".split())
+#: Elements whose text is never part of a page's prose.  All that may stand in a head is among them or has no
+#: text, so the head itself is not: its end tag and the body's start tag may be omitted, and any text is the body's.
+SILENT = frozenset("script style noscript template textarea select button svg iframe object title math".split())
 RAW = frozenset("script style textarea title noscript iframe".split())
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                   "td": {"td", "th"}, "th": {"td", "th"}}
@@ -66,9 +68,7 @@ class Page:
         self.text: list[tuple[int, int, str, bool]] = []  # element, block, text, in a link
         self.block = 0
         stack, links, silent, at = [0], 0, "", 0
-        for m in _MARKUP.finditer(html):
-            if m.start() < at:
-                continue
+        while m := _MARKUP.search(html, at):
             if m.start() > at and not silent:
                 self.text.append((stack[-1], self.block, unescape(html[at:m.start()]), links > 0))
             at = m.end()
@@ -77,13 +77,13 @@ class Page:
                 continue
             tag = tag.lower()
             if silent:
-                silent = "" if closing and tag == silent or tag == "body" else silent
+                silent = "" if closing and tag in (silent, "head") or tag == "body" else silent
                 if silent or closing:
                     continue
             if tag in SILENT and not closing and not attributes.endswith("/"):
                 silent = tag
                 if tag in RAW:  # what looks like markup in here is text
-                    end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
+                    end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at) or _HEAD_END.search(html, at)
                     silent, at = "", end.end() if end else len(html)
             elif tag == "a":
                 links = 0 if closing else 1
