@@ -1,8 +1,11 @@
 import datetime as dt
+import random
 import statistics
+import zlib
 
 from pyspark.sql import functions as F
 
+from tidemark.operators import regimes
 from tidemark.operators import signals as S
 
 D = dt.datetime(2024, 1, 1)
@@ -90,3 +93,24 @@ def test_returns_shift_by_hours(spark):
     assert back == {h(k): ret(k, k - 1) for k, _ in vals}
     assert fwd == {h(k): ret(k + 2, k) for k, _ in vals}
     assert back[h(3)] is None and back[h(5)] is None and fwd[h(5)] == 7.0 / 6.0 - 1
+
+
+def test_every_regime_gets_its_nearest_earlier_ones(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "BLOCK_HOURS", 7)
+    rng, start = random.Random(4), dt.datetime(2025, 1, 1)
+    words = {s: [rng.choice(["ab", "ba", "cd"]) for _ in range(40)] for s in ("x", "y")}
+    rows = [(s, start + dt.timedelta(hours=i), w) for s, own in words.items() for i, w in enumerate(own)]
+    df = spark.createDataFrame(rows, "series string, window_start timestamp, word string")
+    size = lambda text: len(zlib.compress(text.encode(), 9))
+    expected = set()
+    for s, own in words.items():
+        texts = ["".join(own[i:i + 4]) for i in range(37)]
+        for q, text in enumerate(texts):
+            near = sorted(((size(text + t) - min(size(text), size(t))) / max(size(text), size(t)), m)
+                          for m, t in enumerate(texts) if m + 6 + 3 <= q)
+            expected |= {(s, q, m, ncd, i + 1) for i, (ncd, m) in enumerate(near[:3])}
+    hours = lambda t: (t - start) // dt.timedelta(hours=1)
+    found = lambda **limit: {(r.series, hours(r.query_start), hours(r.match_start), r.ncd, r.rank) for r in
+                             regimes.similar_regimes(df, k=3, context=4, span_hours=6, **limit).collect()}
+    assert found() == expected
+    assert found(queries=2) == {e for e in expected if e[1] >= 35}

@@ -2,18 +2,24 @@
 
 ``state_tokens`` quantises each hour's standardised vector of all series with
 MLlib k-means (a plain vector-quantisation codebook).  ``similar_regimes``
-compares symbolic-word sequences by normalised compression distance, with
-compressed lengths computed in Arrow batches by a pandas UDF.
+compares symbolic-word sequences by normalised compression distance, one pair
+of time blocks of a series at a time.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
+HOUR = 3_600_000_000  # microseconds
+BLOCK_HOURS = 720
+
 
 def standardized(aligned: DataFrame) -> DataFrame:
     """``series, ts, z``: value standardised over the series' known hours; 0
@@ -42,21 +48,6 @@ def state_tokens(aligned: DataFrame, k: int = 256, seed: int = 7, max_iter: int
     return model.transform(vec).select("ts", F.col("token").cast("int"))
 
 
-def compressed_length(col):
-    """Arrow-batched compressed length of a text column.
-
-    The batch function is built here so that it travels to the workers by
-    value and does not need this package installed there.
-    """
-    from pyspark.sql.types import LongType
-
-    def lengths(text: pd.Series) -> pd.Series:
-        import zlib
-        return text.map(lambda s: len(zlib.compress(s.encode("utf-8"), 9)) if s is not None else None)
-
-    return F.pandas_udf(lengths, LongType())(col)
-
-
 def regime_texts(words: DataFrame, context: int = 24) -> DataFrame:
     """``series, window_start, text``: the words of ``context`` consecutive
     windows starting at ``window_start``, joined in time order."""
@@ -66,24 +57,67 @@ def regime_texts(words: DataFrame, context: int = 24) -> DataFrame:
         "series", "window_start", F.array_join("ws", "").alias("text"))
 
 
-def similar_regimes(words: DataFrame, queries: int = 1, k: int = 5, context: int = 24,
+def nearest_texts(k: int, gap: int):
+    """Function for one pair of blocks: the ``k`` nearest earlier texts of each query.
+
+    Equal pairs of texts are compressed once.  The function is built here so that
+    it travels to the workers by value and does not need this package there.
+    """
+    def nearest(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
+        import zlib
+
+        def length(text: str) -> int:
+            return len(zlib.compress(text.encode("utf-8"), 9))
+
+        block = blocks.iloc[0]
+        starts, found = np.asarray(block["starts"]), []
+        texts, text_of = np.unique(np.asarray(block["texts"], object), return_inverse=True)
+        own = np.array([length(t) for t in texts])
+        known: dict[str, np.ndarray] = {}
+        for at, text in zip(block["query_starts"], block["query_texts"]):
+            n = int(np.searchsorted(starts, at - gap, "right"))
+            if text not in known:
+                known[text] = np.full(len(texts), np.nan)
+            ncd = known[text]
+            new = np.unique(text_of[:n])
+            new = new[np.isnan(ncd[new])]
+            if len(new):
+                c, both = length(text), np.array([length(text + t) for t in texts[new]])
+                ncd[new] = (both - np.minimum(c, own[new])) / np.maximum(c, own[new])
+            best = np.argsort(ncd[text_of[:n]], kind="stable")[:k]
+            found += [(key[0], at, starts[b], ncd[text_of[b]]) for b in best]
+        return pd.DataFrame(found, columns=["series", "query", "match", "ncd"])
+
+    return nearest
+
+
+def similar_regimes(words: DataFrame, queries: int | None = None, k: int = 5, context: int = 24,
                     span_hours: int = 24) -> DataFrame:
-    """For the latest ``queries`` regimes of every series, the ``k`` nearest
-    earlier regimes of the same series by normalised compression distance.
+    """For every regime of every series, the ``k`` nearest earlier regimes of
+    the same series by normalised compression distance.
 
-    Candidates end before the query starts.  The query set per series is a
-    fixed count, so the candidate pairs grow linearly with history.
+    Candidates end before the query starts.  ``queries`` limits the search to
+    the latest regimes of each series.  Regimes are compared in blocks of
+    ``BLOCK_HOURS``, so a long history gives more tasks, not longer ones.
     """
-    texts = regime_texts(words, context).withColumn("c", compressed_length("text"))
     latest = Window.partitionBy("series").orderBy(F.col("window_start").desc())
-    q = texts.withColumn("_i", F.row_number().over(latest)).where(F.col("_i") <= queries) \
-        .select("series", F.col("window_start").alias("query_start"),
-                F.col("text").alias("qtext"), F.col("c").alias("qc"))
-    reach = F.make_dt_interval(F.lit(0), F.lit(span_hours + context - 1))
-    pairs = texts.join(q, "series").where(F.col("window_start") + reach <= F.col("query_start"))
-    pairs = pairs.withColumn("cxy", compressed_length(F.concat("qtext", "text")))
-    ncd = (F.col("cxy") - F.least("qc", "c")) / F.greatest("qc", "c")
-    scored = pairs.select("series", "query_start", F.col("window_start").alias("match_start"),
-                          ncd.alias("ncd"))
-    w = Window.partitionBy("series", "query_start").orderBy("ncd", "match_start")
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    asked = F.lit(True) if queries is None else F.row_number().over(latest) <= queries
+    texts = regime_texts(words, context).select(
+        "series", F.unix_micros("window_start").alias("at"), "text", asked.alias("asked"))
+    row = F.struct("at", "text", "asked")
+    blocks = materialize(texts.groupBy("series", F.floor(F.col("at") / (BLOCK_HOURS * HOUR)).alias("block"))
+                         .agg(F.sort_array(F.collect_list(row)).alias("rows")))
+    wanted = F.filter("rows", lambda r: r["asked"])
+    q = blocks.select("series", F.col("block").alias("query_block"), wanted["at"].alias("query_starts"),
+                      wanted["text"].alias("query_texts")).where(F.size("query_starts") > 0)
+    c = blocks.select("series", "block", F.col("rows.at").alias("starts"), F.col("rows.text").alias("texts"))
+    # Pairs are few bytes but much work: with a stated count, adaptive execution does not put them in one task.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pair = ["series", "query_block", "block"]
+    scored = (q.join(c, "series").where(F.col("block") <= F.col("query_block")).repartition(tasks, *pair).groupBy(*pair)
+              .applyInPandas(nearest_texts(k, (span_hours + context - 1) * HOUR),
+                             "series string, query long, match long, ncd double"))
+    w = Window.partitionBy("series", "query").orderBy("ncd", "match")
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "series", F.timestamp_micros("query").alias("query_start"),
+        F.timestamp_micros("match").alias("match_start"), "ncd", "rank")

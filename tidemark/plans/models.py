@@ -185,8 +185,8 @@ def state_tokens(spark: SparkSession, data_dir: str, k: int = 256,
     return RG.state_tokens(al, k)
 
 
-def similar_regimes(spark: SparkSession, data_dir: str, queries: int = 1, k: int = 5,
+def similar_regimes(spark: SparkSession, data_dir: str, queries: int | None = None, k: int = 5,
                     as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
-    """Nearest earlier regimes of each series' latest regime by compression distance."""
+    """Nearest earlier regimes of every regime of each series by compression distance."""
     al, _, _ = C.aligned(spark, data_dir, as_of)
     return RG.similar_regimes(S.sax_words(al), queries, k)
