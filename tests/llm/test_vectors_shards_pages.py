@@ -75,6 +75,17 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert revisits.resolve_revisits(df.limit(0)).count() == 0
 
 
+def test_records_without_id_keep_their_revisits(spark):
+    day, url = (lambda d: datetime(2024, 1, d)), "http://site.org/"
+    rows = [(None, url, day(1), 200, None, "a", "old"), (None, url, day(3), 200, None, "b", "new"),
+            (None, url, day(2), 304, None, "a", None), (None, url, day(4), 304, None, "b", None),
+            (None, url, day(4), 304, None, "b", None), (7, url, day(5), 304, None, "b", None)]
+    df = spark.createDataFrame(rows, "record_id long, url string, fetched_at timestamp, status int, "
+                                     "headers array<struct<name: string, value: string>>, digest string, payload string")
+    got = sorted((r.fetched_at.day, r.state, r.payload) for r in revisits.resolve_revisits(df).collect())
+    assert got == [(2, "resolved", "old"), (4, "resolved", "new"), (4, "resolved", "new"), (5, "resolved", "new")]
+
+
 def test_decoding_keeps_no_child_of_a_dropped_parent():
     rng = np.random.default_rng(3)
     for _ in range(30):

@@ -59,18 +59,22 @@ def resolve_revisits(captures: DataFrame, slice_by: str = "day") -> DataFrame:
     without URL or time.  The last two have no payload and keep their own
     headers.  A response fetched at the same instant is not earlier; of several
     responses at one instant the greatest ``record_id`` counts.  Rows that
-    repeat a ``record_id`` are one record.
+    repeat a ``record_id`` are one record; each row without one is a record.
 
     A busy URL is split into time slices: the newest response is found within
     each slice, and one row per slice carries it into the following ones.
     """
+    # Rows without record_id are found again by their content; equal ones may stand for each other.
+    content = F.xxhash64("url", "fetched_at", "status", "headers", "digest")
+    captures = captures.withColumn("key", F.struct("record_id", F.when(F.col("record_id").isNull(), content).alias("content")))
+    single = F.when(F.col("record_id").isNull(), F.monotonically_increasing_id())
     tag = F.regexp_replace(_field(F.col("headers"), "etag"), "^W/", "")
     light = (captures.where(F.col("status").isin(200, 304)).select(
-        "record_id", canonical_url(F.col("url")).alias("url_key"), "fetched_at",
+        "record_id", "key", single.alias("single"), canonical_url(F.col("url")).alias("url_key"), "fetched_at",
         (F.col("status") == 200).alias("full"), tag.alias("etag"),
         _field(F.col("headers"), "last-modified").alias("modified"), "digest",
-        F.date_trunc(slice_by, "fetched_at").alias("slice")).dropDuplicates(["record_id"]))
-    response = F.when(F.col("full"), F.struct("fetched_at", "record_id", "etag", "modified", "digest"))
+        F.date_trunc(slice_by, "fetched_at").alias("slice")).dropDuplicates(["record_id", "single"]).drop("single"))
+    response = F.when(F.col("full"), F.struct("fetched_at", "record_id", "etag", "modified", "digest", "key"))
     within = (Window.partitionBy("url_key", "slice").orderBy("fetched_at", "full", "record_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     known = light.where(F.col("url_key").isNotNull() & F.col("fetched_at").isNotNull())
@@ -88,14 +92,14 @@ def resolve_revisits(captures: DataFrame, slice_by: str = "day") -> DataFrame:
     state = (F.when(F.col("base").isNull(), "missing")
              .when(differs[0] | differs[1] | differs[2], "changed")
              .when(shared[0] | shared[1] | shared[2], "resolved").otherwise("unchecked"))
-    found = found.select("record_id", "url_key", "fetched_at", F.col("base.record_id").alias("base_id"),
-                         state.alias("state"))
+    found = found.select("key", "record_id", "url_key", "fetched_at", F.col("base.record_id").alias("base_id"),
+                         state.alias("state"), F.col("base.key").alias("base_key"))
     taken = F.col("state").isin("resolved", "unchecked")
-    own = (captures.where(F.col("status") == 304).dropDuplicates(["record_id"])
-           .select("record_id", F.col("headers").alias("fresh")))
-    stored = (captures.where(F.col("status") == 200).dropDuplicates(["record_id"])
-              .select(F.col("record_id").alias("stored_id"), F.col("headers").alias("stored"), "payload"))
-    found = found.join(own, "record_id", "left").withColumnRenamed("fresh", "headers")
-    merged = (found.where(taken).join(stored, F.col("base_id") == F.col("stored_id"))
-              .withColumn("headers", merge_headers(F.col("stored"), F.col("headers"))).drop("stored_id", "stored"))
-    return merged.unionByName(found.where(~taken), allowMissingColumns=True)
+    own = (captures.where(F.col("status") == 304).dropDuplicates(["key"])
+           .select("key", F.col("headers").alias("fresh")))
+    stored = (captures.where(F.col("status") == 200).dropDuplicates(["key"])
+              .select(F.col("key").alias("base_key"), F.col("headers").alias("stored"), "payload"))
+    found = found.join(own, "key", "left").withColumnRenamed("fresh", "headers").drop("key")
+    merged = (found.where(taken).join(stored, "base_key")
+              .withColumn("headers", merge_headers(F.col("stored"), F.col("headers"))).drop("base_key", "stored"))
+    return merged.unionByName(found.where(~taken).drop("base_key"), allowMissingColumns=True)
