@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import queries
 from tidemark.llm.jaccard import similar_documents
 from tidemark.llm.quality import quality_score
+from tidemark.llm.tables import Scratch
 from tidemark.llm.toxicity import tag_toxicity
 from tidemark.session import scratch_path
 
@@ -29,9 +30,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group; wordless texts are no copies."""
-    groups = similar_documents(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row with the smallest doc_id of each group; wordless texts are no copies.
+
+    Rows are told apart by a stored key, as a doc_id may be null or repeated.
+    """
+    rows = Scratch(spark, "rows").store(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    groups = similar_documents(rows, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = (groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id")
+            .agg(F.min(order)["row_key"].alias("row_key")))
+    copies = rows.select("row_key").join(kept, "row_key", "left_anti")
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import fingerprints, jaccard, quality, samples, toxicity
 from tidemark.llm.components import components
 
@@ -148,3 +149,13 @@ def test_samples_are_bounded_and_keep_labels(spark):
     got = samples.labelled_texts(docs, labels, "bad", F.col("doc_id") != 8, 30)
     assert len(got) == 30 and (got["label"] == 1).sum() == 15 and "text 8" not in set(got["text"])
     assert all((int(t.split()[1]) % 4 == 0) == b for t, b in zip(got["text"], got["label"]))
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(5, text("a")), (5, text("a")), (None, text("b")), (None, text("b")), (3, text("c")), (4, text("c")),
+            (4, text("d")), (None, text("e")), (9, text("e")), (6, ""), (6, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, df, "").collect()]
+    assert sorted(got, key=str) == sorted([(5, text("a")), (None, text("b")), (3, text("c")), (4, text("d")),
+                                           (9, text("e")), (6, ""), (6, None)], key=str)
