@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, extraction, packing, quality, sharding, toxicity, vectors
+from tidemark.llm import bpe, extraction, packing, phrases, quality, repeats, sharding, simhash, toxicity, vectors
 from tidemark.llm.jaccard import similar_documents
 from tidemark.llm.samples import labelled_texts
 
@@ -112,3 +112,28 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = extraction.fit_trees(spark, pages)
     found = pages.select("page_id", "url", extraction.main_text(F.col("html"), trees).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by fingerprints that differ in 4 bits at most."""
+    found = simhash.near_copies(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_repeats(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words, the most repetitive of them, and checksums of all of them and of the rest."""
+    found = docs.select("doc_id", repeats.repeats(F.col("text")).alias("r")).select("doc_id", "r.runs", "r.collapsed")
+    best = F.expr("""array_sort(runs, (a, b) -> CASE
+        WHEN a.length * b.period != b.length * a.period THEN IF(a.length * b.period > b.length * a.period, -1, 1)
+        WHEN a.start != b.start THEN IF(a.start < b.start, -1, 1) ELSE IF(a.period < b.period, -1, 1) END)""")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", F.get(best, 0)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that are most typical of it."""
+    found = phrases.collocations(_table(spark, data_dir, "documents"), F.col("lang"), F.col("text"))
+    return phrases.best_collocations(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

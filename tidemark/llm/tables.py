@@ -21,14 +21,27 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark, self.root, self.count = spark, scratch_path(spark, name), 0
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """``df`` written as Parquet and read back."""
+    def store(self, df: DataFrame, *folders: str) -> DataFrame:
+        """``df`` written as Parquet, one folder per value of the columns ``folders``, and read back."""
         self.count += 1
         path = f"{self.root}/{self.count}"
-        df.write.parquet(path)
+        df.write.partitionBy(*folders).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, count: str, share: int = 1000) -> DataFrame:
+    """``rows`` with the columns that ``table`` holds for their ``key``; keys that many rows share are joined apart.
+
+    ``table`` has one row per key, with the number of rows of that key in
+    column ``count``.  Fewer than ``share`` keys can each hold more than one row
+    in ``share``, so these are sent to all tasks and their rows stay where they are.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    often = F.broadcast(table.where(F.col(count) * share > total))
+    rest = rows.join(often.select(key), key, "left_anti").join(table, key)
+    return rows.join(often, key).unionByName(rest).drop(count)
+
+
 def dense_table(values: DataFrame, size: int) -> np.ndarray:
     """An array of ``size`` bytes from rows of distinct ``bucket`` and ``value`` (0 to 255).
 
