@@ -16,6 +16,9 @@ from tidemark.tables import Tables
 # span.  Every job takes ``as_of`` as a parameter; nothing reads the clock.
 DEFAULT_AS_OF = dt.datetime(2025, 11, 14, 23, 30, 0)
 SPINE_DAYS = 30
+# The whole landed span, for jobs over the full history.
+HISTORY_START = dt.datetime(2025, 9, 15)
+HISTORY_END = dt.datetime(2025, 11, 15)
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,9 @@ def aligned(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_
     start, end = A.spine_bounds(as_of, days)
     al = A.align_hourly(payloads(spark, data_dir), start, end, edge_fill=edge_fill)
     return materialize(al), start, end
+
+
+def aligned_history(spark: SparkSession, data_dir: str, start: dt.datetime = HISTORY_START,
+                    end: dt.datetime = HISTORY_END) -> DataFrame:
+    """Every series from all loads on the hourly grid of the whole history."""
+    return materialize(A.align_hourly(history(spark, data_dir), start, end))
