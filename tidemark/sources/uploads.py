@@ -11,12 +11,16 @@ an object with a ``data`` record array, or any other object as one record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.stats import clean_double
 from tidemark.functions.timeparse import parse_iso_utc
 from tidemark.session import evaluate_once
+from tidemark.sources import sinks
 
 # Candidate time fields, in priority order, matched with exact case.
 TIME_FIELDS = ("Date", "date", "timestamp", "Time", "time", "datetime", "time_tag")
@@ -224,6 +228,55 @@ def json_records(files: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, F.concat(F.lit("{"), F.concat_ws(",", fields), F.lit("}")).alias("value"))
 
 
+def write_converted(uploads: DataFrame, out_root: str, run: str, stamp: dt.datetime) -> tuple[DataFrame, str]:
+    """Write each upload's records as JSON in a folder of its own, named after the file and the ``run``.
+
+    Returns one catalog entry per upload, with the folder that holds its records,
+    and the root of all folders.  Files without records have failed and have no
+    folder.  Writing a run again replaces its folders.
+    """
+    stem = F.regexp_replace(F.substring_index(F.col("file_key"), "/", -1), r"\.[^.]*$", "")
+    name = F.concat(stem, F.lit(f"_{run}_"), F.hex(F.crc32(F.col("file_key").cast("binary"))), F.lit(".json"))
+    files = read_upload_files(uploads).withColumn("file", name)
+    path = sinks.write_partitioned(json_records(files, "source", "file"), os.path.join(out_root, "processed"),
+                                   ["source", "file"], fmt="text")
+    ok = F.col("readable") & (F.col("record_count") > 0)
+    return files.select(
+        F.concat(F.col("source"), F.lit("_upload")).alias("source_id"), F.lit(stamp.isoformat()).alias("load_key"),
+        F.lit(None).cast("string").alias("s3_key"), F.col("file_key").alias("original_key"),
+        F.when(ok, sinks.partition_path(path, "source", "file")).alias("processed_key"),
+        F.when(ok, "success").otherwise("failed").alias("status"),
+        F.when(ok, F.col("record_count")).otherwise(0).alias("record_count"),
+        F.lit(stamp.isoformat()).alias("ingestion_time"), F.lit(None).cast("bigint").alias("load_id")), path
+
+
+def read_converted(spark: SparkSession, path: str) -> DataFrame:
+    """Converted uploads as ``source``, ``file`` and ``record``, a map from field names to texts.
+
+    Names of different files may differ in case only, so they can't be columns.
+    """
+    return spark.read.text(path).select("source", "file", F.from_json("value", "map<string,string>").alias("record"))
+
+
+def field_records(uploads: DataFrame) -> DataFrame:
+    """One row per upload, data record and field, nothing dropped: ``file_key, seq, field, number, text``.
+
+    ``field`` is named as written.  ``number`` holds finite numbers, quoted or
+    not, and ``text`` any other value as written; empty, NaN and missing
+    values leave both null.  Of equal names in one record the last counts.
+    """
+    files = read_upload_files(uploads).where("readable")
+    rows = files.select("file_key", "columns", F.posexplode("rows").alias("at", "vals"))
+    fields = F.filter(F.transform("columns", lambda k, i: F.struct(k.alias("name"), i.alias("i"), F.col("vals")[i].alias("text"))),
+                      lambda f: ~F.array_contains(F.slice("columns", f["i"] + 2, F.size("columns")), f["name"]))
+    cells = rows.select("file_key", (F.col("at") + 1).cast("bigint").alias("seq"), F.explode(fields).alias("f"))
+    plain = F.trim(_unquote(F.trim("f.text")))
+    number = F.when(plain.rlike(NUMBER), clean_double(plain.try_cast("double")))
+    empty = _is_empty(plain) | (F.lower(plain) == "nan")
+    return cells.select("file_key", "seq", F.col("f.name").alias("field"), number.alias("number"),
+                        F.when(number.isNull() & ~empty, F.col("f.text")).alias("text"))
+
+
 def convert_report(uploads: DataFrame) -> DataFrame:
     """Per readable file: record count and field names in file order."""
     return (read_upload_files(uploads).where(F.col("readable"))
