@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import sqltext as Q
 from tidemark.operators import align as A
+from tidemark.operators import aspects as AS
+from tidemark.operators import direction as D
 from tidemark.operators import features as FE
 from tidemark.operators import formulas as FO
+from tidemark.operators import observations as O
 from tidemark.operators import regimes as RG
 from tidemark.operators import signals as S
 from tidemark.plans import common as C
-from tidemark.session import materialize
+from tidemark.plans.catalog import merge_bars_current
+from tidemark.session import materialize, scratch_path
 from tidemark.sources import uploads as U
 from tidemark.tables import Tables
 
@@ -190,3 +194,29 @@ def similar_regimes(spark: SparkSession, data_dir: str, queries: int | None = No
     """Nearest earlier regimes of every regime of each series by compression distance."""
     al, _, _ = C.aligned(spark, data_dir, as_of)
     return RG.similar_regimes(S.sax_words(al), queries, k)
+
+
+def predict_direction(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, split: dt.datetime = HOLDOUT_FROM,
+                      hours: int = 24, model_dir: str | None = None) -> DataFrame:
+    """Whether a market rises over the next hours, predicted by a model of the time before ``split``.
+
+    The model stays in ``model_dir``, ready to be applied again, beside its hit rate (``hit_rate``).
+    """
+    path = model_dir or scratch_path(spark, "direction")
+    al = C.aligned_history(spark, data_dir)
+    D.fit_direction(al, target, split, path, hours)
+    judged = materialize(D.apply_direction(spark, al, path).join(D.outcomes(al, target, hours), "ts").where(F.col("ts") >= split)
+                         .select("ts", "up", "probability", "predicted"))
+    D.hit_rate(judged, path).write.json(f"{path}/hit_rate")
+    return judged
+
+
+def aspect_trends(spark: SparkSession, data_dir: str, orb: float = AS.ORB) -> DataFrame:
+    """How often each market rises on days when two bodies form an aspect."""
+    t = Tables(spark, data_dir)
+    moves = materialize(AS.daily_moves(merge_bars_current(spark, data_dir)))
+    last_day = moves.agg(F.max("day")).first()[0]
+    obs = O.planetary_observations(t.ephemeris.join(t.bodies.select("body_id"), "body_id", "left_semi"))
+    found = O.history_observations(obs.where(F.col("metric").isin("x", "y", "z")), t.loads)
+    positions = AS.daily_positions(found.withColumnRenamed("entity", "body"), last_day)
+    return AS.aspect_trends(AS.aspect_days(materialize(positions), orb), moves, t.bodies)
