@@ -16,6 +16,19 @@ PLANET_NAMES = (("mars", "Mars Position"), ("venus", "Venus Position"),
                 ("sun", "Solar Position"))
 
 
+# What a driver measures, by the first text its name contains.
+DRIVER_MEANINGS = (
+    ("schumann", (("amplitude", "Earth's electromagnetic resonance amplitude"), ("frequency", "Earth's natural frequency"),
+                  ("", "Earth's electromagnetic field activity"))),
+    ("planetary", (("", "planetary position data"),)),
+    ("kp", (("", "Earth's geomagnetic field disturbance (Kp index)"),)),
+    ("geomagnetic", (("", "Earth's geomagnetic field disturbance (Kp index)"),)),
+    ("solar", (("", "solar radio flux/sunspot activity"),)),
+    ("flux", (("", "solar radio flux/sunspot activity"),)),
+    ("gcp", (("", "GCP random number generator coherence"),)),
+)
+
+
 def strength_label(r: Column) -> Column:
     a = F.abs(r)
     out = None
@@ -56,3 +69,19 @@ def headline(market_name: Column, env_name: Column, r: Column, lag: Column) -> C
     same = F.when(r > 0, F.format_string("%s and %s move together", market_name, env_name)) \
         .otherwise(F.format_string("%s and %s move in opposite directions", market_name, env_name))
     return F.when(lag > 0, lagged).otherwise(same)
+
+
+def driver_meaning(driver: Column) -> Column:
+    """What a driver measures, in words; its name where that is unknown."""
+    has = lambda text: F.contains(F.lower(driver), F.lit(text))
+    cases = [F.when(has(family) & has(detail), F.lit(words)) for family, details in DRIVER_MEANINGS for detail, words in details]
+    return F.coalesce(*cases, driver)
+
+
+def explanation(market: Column, driver: Column, r: Column, lag: Column) -> Column:
+    """A plain sentence on what a finding says, for readers without statistics."""
+    lagged = F.format_string("%s appears to %s predict %s with a %d-hour lead time. This could be useful for forecasting.",
+                             driver, F.when(r > 0, "positively").otherwise("negatively"), market, lag)
+    same = F.format_string("When %s changes, %s shows a %s movement at the same time.",
+                           driver, market, F.when(r > 0, "similar").otherwise("contrary"))
+    return F.when(lag > 0, lagged).otherwise(same)

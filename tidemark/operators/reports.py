@@ -32,6 +32,15 @@ def headline():
                       F.col("lag_hours"))
 
 
+def explain_findings(found: DataFrame, series_names: DataFrame) -> DataFrame:
+    """Findings with a ``headline`` and an ``explanation``."""
+    about = series_names.select(F.col("series").alias("market_factor"), F.col("description").alias("_about"))
+    market, driver = F.coalesce("_about", "market_factor"), F.col("environmental_factor")
+    return label_findings(found, series_names).join(about, "market_factor", "left").select(
+        *found.columns, headline().alias("headline"),
+        L.explanation(market, L.driver_meaning(driver), F.col("correlation"), F.col("lag_hours")).alias("explanation"))
+
+
 def page(found: DataFrame, page_no: int, page_size: int = 50) -> DataFrame:
     """Rows ranked ``page_size*(p-1)+1 .. page_size*p`` and the count remaining."""
     lo, hi = page_size * (page_no - 1) + 1, page_size * page_no
@@ -63,6 +72,18 @@ def analysis_summary(found: DataFrame, aligned: DataFrame, n_hours: int,
         F.col("b.lag_hours").alias("best_lag_hours"))
 
 
+FINDING = ("struct<market_factor: string, environmental_factor: string, correlation: double, lag_hours: int, "
+           "sample_size: bigint, type: string>")
+#: Fields of a stored report.
+REPORT_SCHEMA = ("generated_at string, data_shape array<int>, columns_analyzed array<string>, total_correlations_found int, "
+                 f"threshold double, top_correlations array<{FINDING}>, all_correlations array<{FINDING}>")
+
+
+def report_findings(report: DataFrame) -> DataFrame:
+    """All findings of a stored report with their ``rank``."""
+    return report.select(F.posexplode("all_correlations").alias("at", "f")).select((F.col("at") + 1).alias("rank"), "f.*")
+
+
 def findings_report(found: DataFrame, aligned: DataFrame, n_hours: int, threshold: float,
                     generated_at: str | None = None) -> DataFrame:
     """The report as one record; finding arrays in rank order.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.session import ensure_utc
 
 RAW_TABLES = ("bars", "weather", "ephemeris", "uploads", "loads",
-              "series_names", "bodies", "trade_rules")
+              "series_names", "bodies", "trade_rules", "aligned_runs")
 
 
 class Tables:
