@@ -20,15 +20,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import Scratch, dense_table
 
-SHARDS = 4
+SHARDS = 2
 BUCKETS = 1 << 24
 ROW_WORDS = 1000
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 500_000
+COUNTS_AT_ONCE = 4_000_000
 _ENDS = bytes.maketrans(b".,;:!?\n\v\f\r", b"." * 10)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,13 +43,13 @@ class Numbers(dict):
         self.lang, self.names = lang.encode("utf-8", "surrogatepass") + b"\0", []
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = xxhash.xxh3_64_intdigest(self.lang + word)
+        self[word] = number = xxhash.xxh3_64_intdigest(self.lang + word) >> 1
         self.names.append((number, word))
         return number
 
 
 def _number_words(docs: DataFrame) -> DataFrame:
-    """The corpus as arrays of word hashes, with 0 between pieces; besides, the word of each hash."""
+    """The corpus as arrays of word hashes, with 0 between pieces; in shard ``SHARDS``, hashes and how they are written."""
     def rows(known: dict[str, Numbers], langs: list[str], texts: list[bytes | None]) -> Iterator[pa.RecordBatch]:
         of_lang: dict[str, list[np.ndarray]] = {}
         for lang, text in zip(langs, texts):
@@ -64,11 +66,12 @@ def _number_words(docs: DataFrame) -> DataFrame:
             n = len(ends)
             shard = (np.arange(n) + len(texts)) % SHARDS
             yield pa.record_batch([pa.array([lang] * n), pa.array(shard, pa.int32()), arrays,
-                                   pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], names=names)
+                                   pa.nulls(n, pa.list_(pa.binary()))], names=names)
             new, known[lang].names = known[lang].names, []
-            ids = np.array([i for i, _ in new], np.uint64).view(np.int64)
-            yield pa.record_batch([pa.array([lang] * len(new), pa.string()), pa.array(np.full(len(new), SHARDS), pa.int32()),
-                                   pa.nulls(len(new), arrays.type), pa.array(ids), pa.array([w for _, w in new], pa.binary())],
+            ends = pa.array(np.minimum(np.arange(0, len(new) + ROW_WORDS, ROW_WORDS), len(new)), pa.int32())
+            ids = pa.ListArray.from_arrays(ends, pa.array(np.array([i for i, _ in new], np.int64)))
+            own = pa.ListArray.from_arrays(ends, pa.array([w for _, w in new], pa.binary()))
+            yield pa.record_batch([pa.array([lang] * len(ids), pa.string()), pa.array(np.full(len(ids), SHARDS), pa.int32()), ids, own],
                                   names=names)
             if len(known[lang]) > WORDS_AT_ONCE:
                 del known[lang]
@@ -82,12 +85,14 @@ def _number_words(docs: DataFrame) -> DataFrame:
                 if size > WORDS_AT_ONCE or i == len(texts):
                     yield from rows(known, langs[at:i], texts[at:i])
                     at, size = i, 0
-    names = ["lang", "shard", "words", "gram", "word"]
-    return docs.mapInArrow(run, "lang string, shard int, words array<long>, gram long, word binary")
+    names = ["lang", "shard", "words", "written"]
+    return docs.mapInArrow(run, "lang string, shard int, words array<long>, written array<binary>")
 
 
-def active_phrases(words: np.ndarray, reached: np.ndarray, step: int, longest: int) -> Iterator[np.ndarray]:
-    """Rows of phrase, its first words, its last words, length and count, of all phrases counted in a step.
+def phrases_in(words: np.ndarray, reached: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length, where it has started: the phrases, their first and last words, and the step they started in.
+
+    Phrases are named by 63-bit hashes; the sign bit marks the longest ones.
 
     ``reached`` holds for each bucket one more than the step in which a phrase
     of it came to the threshold, or 0.  A phrase starts when the phrases one word
@@ -95,60 +100,101 @@ def active_phrases(words: np.ndarray, reached: np.ndarray, step: int, longest: i
     """
     at = np.flatnonzero(words)
     gram, since = words[at], np.zeros(len(at), np.uint8)
-    first = last = np.zeros(len(at), np.uint64)
-    for length in range(1, longest + 1):
-        if length > 1:
-            turn = reached[(gram % np.uint64(len(reached))).astype(np.int64)]
-            both = np.flatnonzero((at[1:] == at[:-1] + 1) & (turn[1:] > 0) & (turn[:-1] > 0))
-            since = np.maximum(since, turn)
-            since = np.maximum(since[both], since[both + 1])
-            first, last, at = gram[both], gram[both + 1], at[both]
-            gram = (first ^ (first >> np.uint64(31))) * _ODD + words[at + length - 1]
-            gram = (gram ^ (gram >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            gram ^= gram >> np.uint64(32)
-        now = np.flatnonzero(step < since.astype(np.int64) + SHARDS)
-        order = now[np.argsort(gram[now])]
-        heads = np.flatnonzero(np.append(True, gram[order[1:]] != gram[order[:-1]])[:len(order)])
-        own = order[heads]
-        yield np.stack([gram[own], first[own], last[own], np.full(len(own), length, np.uint64),
-                        np.diff(np.append(heads, len(order))).astype(np.uint64)])
-
-
-_COUNTS = ["gram", "first", "last", "length", "n"]
-
-
-def _count(shard: DataFrame, reached: np.ndarray, step: int, longest: int) -> DataFrame:
-    shared = shard.sparkSession.sparkContext.broadcast(reached)
+    yield gram, gram, gram, since
+    for length in range(2, longest + 1):
+        turn = _entries(reached, gram)
+        both = np.flatnonzero((at[1:] == at[:-1] + 1) & (turn[1:] > 0) & (turn[:-1] > 0))
+        since = np.maximum(since, turn)
+        since = np.maximum(since[both], since[both + 1])
+        first, last, at = gram[both], gram[both + 1], at[both]
+        gram = (first ^ (first >> np.uint64(31))) * _ODD + words[at + length - 1]
+        gram = (gram ^ (gram >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        gram = gram >> np.uint64(1) | np.uint64((length == longest) << 63)
+        yield gram, first, last, since
+
+
+def _entries(table: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    return table[(gram % np.uint64(len(table))).astype(np.int64)]
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The word arrays of a task, some at a time."""
+    for batch in batches:
+        words = batch["words"].flatten().to_numpy().view(np.uint64)
+        ends = np.append(0, np.flatnonzero(words == 0) + 1)
+        cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(words), WORDS_AT_ONCE)), len(ends) - 1))
+        yield from (words[a:b] for a, b in zip(ends[cuts[:-1]], ends[cuts[1:]]))
+
 
+def _sums(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    gram, n = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(gram)
+    gram = gram[order]
+    heads = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[:len(gram)])
+    return gram[heads], np.add.reduceat(n[order], heads) if len(heads) else n
+
+
+def _count(shard: DataFrame, shared: Broadcast, step: int, longest: int) -> DataFrame:
+    """Counts of all phrases that are in their cycle in this step."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch["words"].flatten().to_numpy().view(np.uint64)
-            ends = np.append(0, np.flatnonzero(words == 0) + 1)
-            cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(words), WORDS_AT_ONCE)), len(ends) - 1))
-            for a, b in zip(ends[cuts[:-1]], ends[cuts[1:]]):
-                for found in active_phrases(words[a:b], shared.value, step, longest):
-                    yield pa.record_batch([pa.array(x.view(np.int64)) for x in found], names=_COUNTS)
-    counted = shard.select("words").mapInArrow(run, ", ".join(f"{c} long" for c in _COUNTS))
-    return counted.groupBy(_COUNTS[:-1]).agg(F.sum("n").alias("n"))
+        held = []
+        for words in _portions(batches):
+            own = np.concatenate([gram[step < since.astype(np.int64) + SHARDS]
+                                  for gram, _, _, since in phrases_in(words, shared.value, longest)])
+            held.append(_sums([(own, np.ones(len(own), np.int64))]))
+            if sum(len(g) for g, _ in held) > COUNTS_AT_ONCE:
+                held = [_sums(held)]
+                if len(held[0][0]) > COUNTS_AT_ONCE // 2:
+                    yield table(held.pop())
+        if held:
+            yield table(_sums(held))
+    table = lambda x: pa.record_batch([pa.array(x[0].view(np.int64)), pa.array(x[1])], names=["gram", "n"])
+    return shard.select("words").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def _parts(words: DataFrame, reached: Broadcast, wanted: Broadcast, longest: int) -> DataFrame:
+    """Length, first words and last words of all phrases with an entry in ``wanted``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.uint64)
+        for portion in _portions(batches):
+            for length, (gram, first, last, _) in enumerate(phrases_in(portion, reached.value, longest), 1):
+                hit = np.flatnonzero(_entries(wanted.value, gram))
+                new, at = np.unique(gram[hit], return_index=True)
+                at = hit[at[~np.isin(new, seen, assume_unique=True)]]
+                seen = np.concatenate([seen, gram[at]])
+                yield pa.record_batch([pa.array(x[at].view(np.int64)) for x in (gram, first, last)]
+                                      + [pa.array(np.full(len(at), length, np.int32))], names=["gram", "first", "last", "length"])
+    return words.select("words").mapInArrow(run, "gram long, first long, last long, length int").distinct()
+
+
+def _table_of(grams: DataFrame) -> np.ndarray:
+    buckets = grams.select(F.col("gram").bitwiseAND(BUCKETS - 1).alias("bucket")).distinct()
+    return dense_table(buckets.withColumn("value", F.lit(1)), BUCKETS)
 
 
 def count_phrases(scratch: Scratch, words: DataFrame, longest: int, least: int) -> DataFrame:
     """``gram``, ``first``, ``last``, ``length`` and count ``n`` of all phrases that occur ``least`` times."""
+    send = words.sparkSession.sparkContext.broadcast
     reached = np.zeros(BUCKETS, np.uint8)
     steps: list[DataFrame] = []
     final = 0  # the last step in which counting of a phrase starts
-    total = lambda tables: (reduce(DataFrame.unionByName, tables).groupBy(_COUNTS[:-1]).agg(F.sum("n").alias("n"))
+    total = lambda tables: (reduce(DataFrame.unionByName, tables).groupBy("gram").agg(F.sum("n").alias("n"))
                             .where(F.col("n") >= least))
     while len(steps) < final + SHARDS:
         step = len(steps)
-        steps.append(scratch.store(_count(words.where(F.col("shard") == step % SHARDS), reached, step, longest)))
+        shared = send(reached)
+        steps.append(scratch.store(_count(words.where(F.col("shard") == step % SHARDS), shared, step, longest)))
+        shared.destroy()
         # A phrase still being counted has all its counts in the last cycle.
-        often = total(steps[-SHARDS:]).where(F.col("length") < longest)
-        buckets = often.select(F.col("gram").bitwiseAND(BUCKETS - 1).alias("bucket")).distinct()
-        new = (dense_table(buckets.withColumn("value", F.lit(1)), BUCKETS) > 0) & (reached == 0)
+        new = (_table_of(total(steps[-SHARDS:]).where("gram >= 0")) > 0) & (reached == 0)
         if new.any():
             reached, final = np.where(new, np.uint8(step + 1), reached), step + 1
-    return scratch.store(total(steps))
+    often = scratch.store(total(steps))
+    shared, wanted = send(reached), send(_table_of(often))
+    found = scratch.store(_parts(words, shared, wanted, longest).join(often, "gram"))
+    shared.destroy()
+    wanted.destroy()
+    return found
 
 
 def collocations(docs: DataFrame, lang: Column, text: Column, longest: int = 5, least: int = 100,
@@ -171,8 +217,11 @@ def collocations(docs: DataFrame, lang: Column, text: Column, longest: int = 5,
     totals = words.groupBy("lang").agg(F.sum(F.size(F.array_remove("words", 0))).cast("long").alias("words"))
     counts = count_phrases(scratch, words, longest, least)
 
-    named = stored.where(F.col("shard") == SHARDS).select("gram", "lang", F.col("word").cast("string").alias("phrase")).distinct()
-    level = counts.where("length = 1").join(named, "gram").select(
+    named = stored.where(F.col("shard") == SHARDS).select("lang", F.explode(F.arrays_zip("words", "written")).alias("w"))
+    named = named.select(F.col("w.words").alias("gram"), "lang", F.col("w.written").cast("string").alias("phrase"))
+    single = counts.where("length = 1")
+    named = named.join(single, "gram", "left_semi").distinct()
+    level = single.join(named, "gram").select(
         "gram", "lang", "phrase", "n", F.array().cast("array<long>").alias("before"), F.array().cast("array<long>").alias("after"))
     levels = []
     for length in range(2, longest + 1):
