@@ -22,8 +22,8 @@ from tidemark.llm.tables import Scratch, lookup
 
 #: Fingerprints in a tile, about 1 MB.
 TILE = 1 << 17
-#: Pairs compared, and links held, at once.
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 16
+LINKS_AT_ONCE = 1 << 20
 SEED = 42
 
 
@@ -80,23 +80,24 @@ def tile_links(left: np.ndarray, right: np.ndarray | None, radius: int) -> tuple
     both, quarters, side = both[order], quarters[order], side[order]
     heads = np.flatnonzero(np.append(True, (quarters[1:] != quarters[:-1]).any(1) | (side[1:] != side[:-1])))
     sizes = np.diff(np.append(heads, len(both)))
-    counts, side = quarters[heads], side[heads]
+    counts = np.ascontiguousarray(quarters[heads].T)
+    opposite = int(np.searchsorted(heads, len(left)))
     root, held, found = np.arange(len(both)), 0, []
-    for i, (at, size) in enumerate(zip(heads.tolist(), sizes.tolist())):
-        if right is not None and side[i]:
-            break
-        near = np.abs(counts - counts[i]).sum(1) <= radius
-        near &= side if right is not None else np.arange(len(heads)) >= i
-        others = np.flatnonzero(np.repeat(near, sizes))
-        if not len(others):
+    for i, (at, size) in enumerate(zip(heads[:opposite].tolist(), sizes.tolist())):
+        past = i if right is None else opposite
+        near = past + np.flatnonzero(sum(np.abs(c[past:] - c[i]) for c in counts) <= radius)
+        if not len(near):
             continue
+        n = sizes[near]
+        others = np.repeat(heads[near] - np.cumsum(n) + n, n) + np.arange(n.sum())
         values, step = both[others], max(1, PAIRS_AT_ONCE // len(others))
         for row in range(at, at + size, step):
-            x, y = np.nonzero(np.bitwise_count(both[row:min(row + step, at + size), None] ^ values) <= radius)
+            apart = np.bitwise_count(both[row:min(row + step, at + size), None] ^ values)
+            x, y = np.divmod(np.flatnonzero(apart <= radius), len(others))
             x, y = x + row, others[y]
             found.append((x[x != y], y[x != y]))
             held += len(found[-1][0])
-            if held > PAIRS_AT_ONCE:
+            if held > LINKS_AT_ONCE:
                 join_groups(root, *map(np.concatenate, zip(*found)))
                 held, found = 0, []
     if found:
