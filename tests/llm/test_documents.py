@@ -116,6 +116,8 @@ def test_tagger_finds_toxic_spans_in_unseen_texts(spark):
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate([*texts, None, "", "word " * 30000])], "id int, text string, score int")
     got = [r.t for r in df.select("id", toxicity.tag_toxicity(F.col("text"), tagger).alias("t")).orderBy("id").collect()]
     assert [int(r.score >= 0.5) for r in got] == [*toxic.tolist(), 0, 0, 0]
+    alone = df.select("id", toxicity.toxicity_score(F.col("text"), tagger).alias("s")).orderBy("id").collect()
+    assert [r.s for r in alone] == [r.score for r in got]
     for text, row in zip(texts, got):
         assert all("brain" in text[s.start:s.end] or "head" in text[s.start:s.end] for s in row.spans)
         assert bool(row.spans) == (row.score >= 0.5)

@@ -33,8 +33,8 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts are encoded so many characters at a time, and so many fragments are remembered.
-CHARS_AT_ONCE = 3_000_000
-REMEMBERED = 800_000
+CHARS_AT_ONCE = 1_000_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> dict[str, int]:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 200_000
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -179,18 +179,18 @@ class Tagger:
         self.weights, turns = flat[:-2].reshape(3, size), flat[-2:]
         self.turn = np.exp(np.array([[0, turns[0]], [0, turns[1]]]))
 
-    def tag(self, texts: list[str]) -> Iterator[tuple[float, list[dict]]]:
-        """Score and offending spans of each text."""
+    def tag(self, texts: list[str], locate: bool = True) -> Iterator[tuple[float, list[dict]]]:
+        """Score and, with ``locate``, offending spans of each text."""
         known, at, rows, held = Tokens(self), 0, [], 0
         for i, text in enumerate(texts):
             tokens = text.split()
             rows.append(np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens)))
             held += len(tokens)
             if held > WORDS_AT_ONCE or i == len(texts) - 1:
-                yield from self._score(texts[at:i + 1], rows, known)
+                yield from self._score(texts[at:i + 1], rows, known, locate)
                 at, rows, held = i + 1, [], 0
 
-    def _score(self, texts: list[str], rows: list[np.ndarray], known: Tokens) -> Iterator[tuple[float, list[dict]]]:
+    def _score(self, texts: list[str], rows: list[np.ndarray], known: Tokens, locate: bool) -> Iterator[tuple[float, list[dict]]]:
         lengths = np.array([len(r) for r in rows])
         starts = np.cumsum(lengths) - lengths
         at = np.concatenate(rows)
@@ -202,7 +202,7 @@ class Tagger:
             own = p[a:a + n]
             likely = own[own >= 0.2]
             score = 1 - np.prod(1 - likely) if len(likely) else own.max(initial=0.0)
-            yield float(score), spans(text, own) if len(likely) and likely.max() >= 0.5 else []
+            yield float(score), spans(text, own) if locate and len(likely) and likely.max() >= 0.5 else []
 
 
 def spans(text: str, p: np.ndarray) -> list[dict]:
@@ -229,3 +229,12 @@ def tag_toxicity(text: Column, tagger: Tagger) -> Column:
         for batch in batches:
             yield pd.DataFrame(list(tagger.tag([t or "" for t in batch])), columns=["score", "spans"])
     return run(text)
+
+
+def toxicity_score(text: Column, tagger: Tagger) -> Column:
+    """The score of ``tag_toxicity`` alone, for filters that need no spans."""
+    @F.pandas_udf("double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([score for score, _ in tagger.tag([t or "" for t in batch], locate=False)], dtype=float)
+    return run(text)
