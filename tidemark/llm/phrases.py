@@ -219,9 +219,7 @@ def collocations(docs: DataFrame, lang: Column, text: Column, longest: int = 5,
 
     named = stored.where(F.col("shard") == SHARDS).select("lang", F.explode(F.arrays_zip("words", "written")).alias("w"))
     named = named.select(F.col("w.words").alias("gram"), "lang", F.col("w.written").cast("string").alias("phrase"))
-    single = counts.where("length = 1")
-    named = named.join(single, "gram", "left_semi").distinct()
-    level = single.join(named, "gram").select(
+    level = counts.where("length = 1").join(named.distinct(), "gram").select(
         "gram", "lang", "phrase", "n", F.array().cast("array<long>").alias("before"), F.array().cast("array<long>").alias("after"))
     levels = []
     for length in range(2, longest + 1):
