@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import alignment, catalog, dashboard, ingest, models
+from tidemark.plans import alignment, bars, catalog, dashboard, ingest, models
 
 
 def reference_sql() -> dict[str, str]:
@@ -16,6 +16,8 @@ def reference_sql() -> dict[str, str]:
         "pending_uploads": catalog.PENDING_UPLOADS_SQL,
         "select_bars": catalog.SELECT_BARS_SQL,
         "merge_bars_current": catalog.MERGE_BARS_CURRENT_SQL,
+        "rollup_daily_bars": bars.ROLLUP_DAILY_BARS_SQL,
+        "bar_versions": bars.BAR_VERSIONS_SQL,
         "ingest_market_bars": ingest.INGEST_MARKET_BARS_SQL,
         "ingest_space_weather": ingest.INGEST_SPACE_WEATHER_SQL,
         "ingest_ephemeris": ingest.INGEST_EPHEMERIS_SQL,
