@@ -1,6 +1,7 @@
 import base64
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -42,6 +43,22 @@ def test_long_texts_without_spaces_have_exact_ids():
                 assert np.array_equal(np.frombuffer(ids, "<u4"), library.encode(text, add_special_tokens=False).ids)
 
 
+def test_long_runs_take_seconds_and_have_exact_ids():
+    texts = ["=" * 1_000_000, "a" * 999_999, "ab" * 300_000 + "b", "-=" * 200_001, "é" * 100_001, " " * 500_000]
+    for file in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(FOLDER, file)
+        library, merger = Tokenizer.from_file(path), bpe.Merger(path)
+        started = time.monotonic()
+        ids = list(merger.encode(texts, {}))
+        assert time.monotonic() - started < 60
+        one_by_one = bpe.Merger(path)
+        one_by_one.together = False
+        for text, own in zip(texts, ids, strict=True):
+            assert np.frombuffer(own, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        short = [t[:501] for t in texts]
+        assert list(one_by_one.encode(short, {})) == list(merger.encode(short, {}))
+
+
 def test_decoding_returns_the_text(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     texts = odd_texts(200)

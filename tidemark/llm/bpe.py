@@ -23,8 +23,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A rank and a place share one number: 22 bits for the rank, 40 for the place.
-_PLACE_BITS = 40
+#: The rank of a pair that has no merge.
 _NEVER = np.int64(1 << 22)
 #: White space of Unicode; str.split() also breaks at the separators 1C to 1F.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -75,6 +74,9 @@ class Merger:
         self.order = np.argsort(pairs, kind="stable")
         self.pairs = pairs[self.order]
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        # Where a token is always made before it is merged on, equal pairs of a fragment can merge together.
+        made = {int(i): rank for rank, i in enumerate(self.merged)}
+        self.together = all(max(made.get(vocab[a], -1), made.get(vocab[b], -1)) < rank for rank, (a, b) in enumerate(merges))
 
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         key = a << 20 | b
@@ -84,8 +86,8 @@ class Merger:
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and where each word's end.
 
-        Words are cut at the certain cuts; in each round every fragment makes
-        its first merge by rank.
+        Words are cut at the certain cuts; in each round every fragment merges its
+        pairs of the lowest rank, from left to right.  So a long run of one letter halves in each round.
         """
         sizes = np.array([len(w) for w in words], np.int64)
         ends = np.cumsum(sizes)
@@ -104,17 +106,20 @@ class Merger:
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(ids):
             starts = np.flatnonzero(first)
-            best = np.minimum.reduceat(rank << _PLACE_BITS | np.arange(len(ids)), starts)
-            live = best < _NEVER << _PLACE_BITS
             lengths = np.diff(np.append(starts, len(ids)))
-            keep = np.repeat(live, lengths)
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), lengths)
+            keep = lowest < _NEVER
             done.append((place[~keep], ids[~keep]))
-            at = best[live] & (1 << _PLACE_BITS) - 1
+            at = np.flatnonzero(keep & (rank == lowest))
+            if self.together:  # of pairs that overlap, as in a run of one letter, every other one
+                turn = np.arange(len(at))
+                at = at[(turn - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, turn, 0))) % 2 == 0]
+            else:
+                at = at[np.unique(np.searchsorted(starts, at, "right"), return_index=True)[1]]
             ids[at] = self.merged[rank[at]]
             keep[at + 1] = False
             new = np.cumsum(keep)[at] - 1
             ids, place, first = ids[keep], place[keep], first[keep]
-            rank[at] = rank[at + 1]
             rank = rank[keep]
             follows = new[new + 1 < len(ids)]
             follows = follows[~first[follows + 1]]
