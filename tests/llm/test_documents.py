@@ -143,6 +143,8 @@ def test_quality_of_unseen_texts(spark):
     assert np.mean((np.array(got[:100]) >= 0.5) == good) > 0.97
     assert got[100] == got[101] and 0 <= got[100] <= 1
     assert quality.Classifier([], np.array([])).score("text", {}) == 0.5
+    same = quality.Classifier(["same text"] * 40, np.array([0, 1] * 20))
+    assert same.score("same text", {}) == same.score("", {}) == 0.5
 
 
 def test_samples_are_bounded_and_keep_labels(spark):

@@ -28,7 +28,7 @@ def word_shape(word: str) -> int:
     """A number for the shape of a word: runs of letters, capitals and digits, and its signs."""
     for pattern, letter in _SHAPES:
         word = pattern.sub(letter, word)
-    return zlib.crc32(word[:8].encode("utf-8", "replace"))
+    return zlib.crc32(word.encode("utf-8", "replace"))
 
 
 def features(text: str, shapes: dict[str, int]) -> np.ndarray:
@@ -80,16 +80,18 @@ class Classifier:
         rows = [features(t, shapes) for t in texts]
         held = np.where(y > 0, np.cumsum(y > 0), np.cumsum(y < 0)) % calibrate_every == 0
         self.weights = np.zeros(1 << BITS, np.float32)
-        self.slope, self.offset = 1.0, 0.0
-        if len(set(y[~held])) < 2:  # nothing to tell apart: one probability for all
-            self.slope, self.offset = 0.0, float(np.log(((y > 0).sum() + 1) / ((y < 0).sum() + 1)))
+        # Where nothing tells the classes apart, all texts get the share of good ones.
+        self.slope, self.offset = 0.0, float(np.log(((y > 0).sum() + 1) / ((y < 0).sum() + 1)))
+        if len(set(y[~held])) < 2:
             return
         train = np.flatnonzero(~held)
         count = lambda sign: 1 + np.bincount(np.concatenate([rows[i] for i in train if y[i] == sign]), minlength=1 << BITS)
         good, bad = count(1), count(-1)
         ratio = np.log(good / (good.max() + 1)) - np.log(bad / (bad.max() + 1))
-        w = fit_hinge([rows[i] for i in train], ratio / np.abs(ratio).max(), y[train])
-        self.weights = (w * ratio / np.abs(ratio).max()).astype(np.float32)
+        if not ratio.any():
+            return
+        ratio /= np.abs(ratio).max()
+        self.weights = (fit_hinge([rows[i] for i in train], ratio, y[train]) * ratio).astype(np.float32)
         self._calibrate(np.array([self.weights[rows[i]].sum() for i in np.flatnonzero(held)]), y[held] > 0)
 
     def _calibrate(self, margin: np.ndarray, good: np.ndarray) -> None:
