@@ -29,6 +29,7 @@ from tidemark.llm.tables import Scratch, dense_table
 SHARDS = 2
 BUCKETS = 1 << 24
 ROW_WORDS = 1000
+NAMED_FROM = 16
 WORDS_AT_ONCE = 500_000
 COUNTS_AT_ONCE = 4_000_000
 _ENDS = bytes.maketrans(b".,;:!?\n\v\f\r", b"." * 10)
@@ -190,11 +191,16 @@ def count_phrases(scratch: Scratch, words: DataFrame, longest: int, least: int)
         if new.any():
             reached, final = np.where(new, np.uint8(step + 1), reached), step + 1
     often = scratch.store(total(steps))
-    shared, wanted = send(reached), send(_table_of(often))
-    found = scratch.store(_parts(words, shared, wanted, longest).join(often, "gram"))
+    # A small share of the corpus names most phrases, so that only a few tasks name each; the rest names what is left.
+    shared, few = send(reached), F.pmod(F.xxhash64("words"), F.lit(NAMED_FROM)) == 0
+    found, left = [], often
+    for portion in (words.where(few), words.where(~few)):
+        wanted = send(_table_of(left))
+        found.append(scratch.store(_parts(portion, shared, wanted, longest).join(left, "gram")))
+        wanted.destroy()
+        left = often.join(found[0], "gram", "left_anti")
     shared.destroy()
-    wanted.destroy()
-    return found
+    return found[0].unionByName(found[1])
 
 
 def collocations(docs: DataFrame, lang: Column, text: Column, longest: int = 5, least: int = 100,
