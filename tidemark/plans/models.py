@@ -15,6 +15,7 @@ from tidemark.operators import features as FE
 from tidemark.operators import formulas as FO
 from tidemark.operators import observations as O
 from tidemark.operators import regimes as RG
+from tidemark.operators import rules as RU
 from tidemark.operators import signals as S
 from tidemark.plans import common as C
 from tidemark.plans.catalog import merge_bars_current
@@ -145,6 +146,17 @@ def match_rules(spark: SparkSession, data_dir: str, as_of: dt.datetime = C.DEFAU
     return S.match_rules(tokens, Tables(spark, data_dir).trade_rules, start)
 
 
+def mine_trade_rules(spark: SparkSession, data_dir: str, split: dt.datetime = dt.datetime(2025, 10, 16),
+                     rules_dir: str | None = None) -> DataFrame:
+    """Driver patterns that came before rises or falls of each market, and whether that held after ``split``.
+
+    The rules are stored in ``rules_dir``, a new folder, where ``saved_rules`` finds them by their tokens.
+    """
+    path = rules_dir or scratch_path(spark, "rules")
+    RU.save_rules(RU.mine_rules(C.aligned_history(spark, data_dir), split), path)
+    return RU.saved_rules(spark, path)
+
+
 def backtrace_tokens(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
                      as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
     """Support and lift of tokens preceding large moves of the target."""
