@@ -1,11 +1,11 @@
 """Tag toxic spans with a linear-chain conditional random field.
 
-Labels mark whole documents.  Words that stand almost only in toxic documents,
-beyond what chance explains, label the tokens of a bounded sample; on these a
-two-state chain over each token, its neighbours and the state before it is
-fitted.  Forward and backward passes give each token's marginal probability of
-being toxic, from which follow the score of the document and the places of the
-offending spans.
+Labels mark whole documents.  All tokens of clean documents are clean.  In toxic
+ones, words that stand almost only there, beyond what chance explains, are the
+first guess; a two-state chain over each token, its neighbours and the state
+before it is fitted, labels these documents anew, and is fitted again.  Forward
+and backward passes give each token's marginal probability of being toxic, from
+which follow the score of the document and the places of the offending spans.
 """
 
 from __future__ import annotations
@@ -118,25 +118,47 @@ class Tokens(dict):
 
 
 class Tagger:
-    """The fitted chain: weights of a token's word and stems, of its neighbours, and of the states."""
+    """The fitted chain: weights of a token's word and stems, of its neighbours, and of the states.
+
+    It is fitted on at most ``max_windows`` stretches of ``window`` words, a third
+    of them from toxic texts at most, and ``relabelled`` times again.
+    """
 
     def __init__(self, texts: list[str], labels: np.ndarray, window: int = 32, max_windows: int = 6000,
-                 rounds: int = 60, seed: int = 0) -> None:
+                 rounds: int = 60, relabelled: int = 1, seed: int = 0) -> None:
         toxic = toxic_units(texts, labels)
         rng = np.random.default_rng(seed)
         hit, clean = [], []
-        for text in texts:
+        for text, label in zip(texts, labels):
             words = [normal(w) for w in text.split()]
             for i in range(0, len(words), window):
                 part = words[i:i + window]
-                (hit if any(toxic.intersection(units(w)) for w in part) else clean).append(part)
+                if label == 0:
+                    clean.append(part)
+                elif any(toxic.intersection(units(w)) for w in part):
+                    hit.append(part)
         some = lambda xs, n: [xs[i] for i in rng.permutation(len(xs))[:n]]
-        parts = some(hit, max_windows // 3) + some(clean, max_windows - max_windows // 3) or [[""]]
+        bad = some(hit, max_windows // 3)
+        parts = bad + some(clean, max_windows - max_windows // 3) or [[""]]
         common = Counter(u for p in parts for w in p for u in units(w))
         self.units = {u: i for i, u in enumerate(sorted(u for u, n in common.items() if n > 2 or u in toxic), 1)}
         ids = np.array([self.number(w) for p in parts for w in p], np.int64)
-        truth = np.array([not toxic.isdisjoint(units(w)) for p in parts for w in p], float)
-        self._fit(ids, np.array([len(p) for p in parts]), truth, rounds)
+        lengths = np.array([len(p) for p in parts])
+        guess = np.zeros(len(ids))
+        inside = sum(map(len, bad))
+        guess[:inside] = [not toxic.isdisjoint(units(w)) for p in bad for w in p]
+        truth = guess
+        for _ in range(relabelled + 1):
+            self._fit(ids, lengths, truth, rounds)
+            truth = np.zeros(len(ids))
+            truth[:inside] = self._marginal(ids, lengths)[:inside] >= 0.5
+
+    def _marginal(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each token's probability of being toxic."""
+        starts = np.cumsum(lengths) - lengths
+        odds = self.odds(self.weights[0][ids].sum(1) + self.weights[0][0], ids[:, 0], starts)
+        ahead, back = marginals(odds, starts, lengths, self.turn)
+        return 1 - 1 / (1 + ahead * back)
 
     def number(self, word: str) -> tuple[int, int, int]:
         """Numbers of a word and its stems; 0 if unknown."""
@@ -200,9 +222,15 @@ class Tagger:
         p = 1 - 1 / (1 + ahead * back)
         for text, a, n in zip(texts, starts.tolist(), lengths.tolist()):
             own = p[a:a + n]
-            likely = own[own >= 0.2]
-            score = 1 - np.prod(1 - likely) if len(likely) else own.max(initial=0.0)
-            yield float(score), spans(text, own) if locate and len(likely) and likely.max() >= 0.5 else []
+            yield document_score(own), spans(text, own) if locate and own.max(initial=0.0) >= 0.5 else []
+
+
+def document_score(p: np.ndarray, power: int = 3) -> float:
+    """One score from the probabilities of all tokens: that of a lone toxic token, and more where several are.
+
+    All tokens count.  The power keeps the faint doubts about thousands of clean words from adding up.
+    """
+    return float((1 - np.prod(1 - p**power)) ** (1 / power))
 
 
 def spans(text: str, p: np.ndarray) -> list[dict]:
