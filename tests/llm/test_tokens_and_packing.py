@@ -106,3 +106,18 @@ def test_only_long_documents_are_cut(spark):
         assert own["start"].tolist() == list(range(0, len(ids), 8))
         assert b"".join(own["tokens"].map(bytes)) == np.array(ids, "<u4").tobytes()
         assert zlib.crc32(own["tokens"].iloc[0]) == zlib.crc32(np.array(ids[:8], "<u4").tobytes())
+
+
+def test_open_bins_meet_in_later_rounds_although_they_are_many(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_ITEMS", 40)
+    # Long items first meet the short ones they need when bins are dealt to other groups.
+    sizes = [60] * 500 + [40] * 480
+    items = spark.createDataFrame([(0, n) for n in sizes], "doc_id long, length long")  # one repeated key
+    rows = packing.pack(items, ["doc_id"], F.col("length"), 100).collect()
+    fill = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == fill.get(r.sequence_id, 0)
+        fill[r.sequence_id] = r.offset + r.length
+    assert len(rows) == len(sizes) and max(fill.values()) <= 100
+    assert len(fill) <= 1.05 * 500
+    assert packing.pack(items.limit(0), ["doc_id"], F.col("length"), 100).count() == 0

@@ -98,15 +98,18 @@ def pack(items: DataFrame, key: list[str], length: Column, capacity: int, nearly
 
     ``key`` names columns that identify an item.  Items in a sequence follow
     each other without gaps.  Rows that repeat a key are packed one by one.
-    Existing columns of the two names are replaced.
+    Existing columns of the two names are replaced.  An empty table stays empty.
+
+    Rounds end when one group holds all open bins, or when a new deal to as many
+    groups joins fewer than one in twenty of them.
     """
     scratch = Scratch(items.sparkSession, "packing")
     items = scratch.store(items.drop("sequence_id", "offset").withColumn("_size", length.cast("long"))
                           .withColumn("_bin", F.monotonically_increasing_id()))
     placed = items.withColumn("_at", F.lit(0).cast("long"))
-    rest = items.select("_bin", F.col("_size"), F.xxhash64(*key).alias("_deal"))
-    count = items.count()
-    groups, level = -(-count // GROUP_ITEMS) or 1, 0
+    rest = items.select("_bin", F.col("_size"), F.xxhash64(*key, "_bin").alias("_deal"))
+    left = items.count()
+    groups, level = -(-left // GROUP_ITEMS) or 1, 0
 
     while True:
         level += 1
@@ -116,14 +119,17 @@ def pack(items: DataFrame, key: list[str], length: Column, capacity: int, nearly
         placed = (placed.join(step.select("_bin", "_next", "_add"), "_bin", "left")
                   .withColumn("_at", F.col("_at") + F.coalesce("_add", F.lit(0)))
                   .withColumn("_bin", F.coalesce("_next", "_bin")).drop("_next", "_add"))
-        open_bins = step.where((F.col("_fill") < nearly_full * capacity) & (F.col("_add") == 0))
-        left = open_bins.count()
+        bins = step.where(F.col("_add") == 0).select("_next", "_fill")
+        least = bins.agg(F.min("_fill")).first()[0] or capacity
+        # A bin that even the emptiest one would overfill is finished too.
+        open_bins = bins.where((F.col("_fill") < nearly_full * capacity) & (F.col("_fill") + least <= capacity))
+        before, left = left, open_bins.count()
         if groups == 1 or not left:
             break
         rest = open_bins.select(F.col("_next").alias("_bin"), F.col("_fill").alias("_size"),
                                 F.xxhash64("_next").alias("_deal"))
         fewer = max(-(-groups // fan_in), -(-left // GROUP_ITEMS))
-        if fewer >= groups:  # nearly all bins stay open, as their items cannot be paired
+        if fewer >= groups and left > 0.95 * before:  # bins dealt to other groups hardly find partners any more
             break
         groups = fewer
     return (placed.withColumnsRenamed({"_bin": "sequence_id", "_at": "offset"}).drop("_size"))
