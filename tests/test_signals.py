@@ -114,3 +114,12 @@ def test_every_regime_gets_its_nearest_earlier_ones(spark, monkeypatch):
                              regimes.similar_regimes(df, k=3, context=4, span_hours=6, **limit).collect()}
     assert found() == expected
     assert found(queries=2) == {e for e in expected if e[1] >= 35}
+
+
+def test_state_tokens_of_many_series_whose_hours_repeat(spark):
+    hours = spark.range(100).select(F.timestamp_seconds(F.col("id") * 3600).alias("ts"), (F.col("id") % 7).alias("state"))
+    names = spark.range(600).select(F.concat(F.lit("s"), F.col("id").cast("string")).alias("series"), "id")
+    aligned = hours.crossJoin(names).select("series", "ts", (F.col("state") + F.col("id")).cast("double").alias("value"))
+    token = {r.ts.timestamp() // 3600: r.token for r in regimes.state_tokens(aligned, k=60).collect()}
+    assert len(token) == 100 and len(set(token.values())) == 7
+    assert all(token[h] == token[h % 7] for h in token)

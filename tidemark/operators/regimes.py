@@ -38,13 +38,20 @@ def hour_vectors(aligned: DataFrame) -> DataFrame:
 
 
 def state_tokens(aligned: DataFrame, k: int = 256, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """``ts, token`` with ``token`` in ``[0, k)``: the nearest codebook centre."""
-    vec = hour_vectors(aligned)
+    """``ts, token`` with ``token`` in ``[0, k)``: the nearest codebook centre.
+
+    Seeding can find fewer than ``k`` centres where few hours lie far apart, so it then
+    takes more steps.  Only the solver by rows also works where fewer than ``k`` hours differ.
+    """
+    vec = materialize(hour_vectors(aligned))
     n = vec.count()
     if n < k:
         raise ValueError(f"a codebook of {k} tokens needs at least {k} hours, got {n}")
-    model = KMeans(k=k, seed=seed, maxIter=max_iter,
-                   featuresCol="features", predictionCol="token").fit(vec)
+    for steps in (2, 10):
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, initSteps=steps, solver="row",
+                       featuresCol="features", predictionCol="token").fit(vec)
+        if len(model.clusterCenters()) == k:
+            break
     return model.transform(vec).select("ts", F.col("token").cast("int"))
 
 
