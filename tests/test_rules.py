@@ -2,6 +2,9 @@ import datetime as dt
 import os
 import random
 
+import numpy as np
+import pandas as pd
+
 from tidemark.operators import rules as RU
 
 START = dt.datetime(2025, 1, 1)
@@ -55,3 +58,13 @@ def test_rules_equal_plain_loops_and_are_found_by_their_tokens(spark, tmp_dir):
     # Small tiles, in series and in hours, change nothing.
     assert shown(RU.mine_rules(aligned, split, series_per_block=2, hours_per_block=50)) == expected
     assert RU.mine_rules(aligned.limit(0), split).count() == 0
+
+
+def test_rare_patterns_are_dropped_before_their_sums_move():
+    h = np.arange(40)
+    returns = pd.DataFrame({"series": ["t"], "h": [h], "r": [np.ones(40)]})
+    # Pattern 5 has 20 hours before the split and 10 after it, pattern 6 has 4 and 6.
+    code = np.repeat([10, 11, 12, 13], [20, 10, 4, 6])
+    patterns = pd.DataFrame({"series": ["d"], "h": [h], "code": [code]})
+    assert RU._add_up(10)(returns, patterns).to_numpy().tolist() == [["t", "d", 5, 20, 20.0, 10, 10.0]]
+    assert RU._add_up(0)(returns, patterns)["pattern"].tolist() == [5, 6]

@@ -51,24 +51,35 @@ def later_returns(aligned: DataFrame, suffix: str = "_close", horizon: int = 24)
     return own.select("series", "ts", (F.try_divide(later, F.col("value")) - 1).alias("r")).where("r IS NOT NULL")
 
 
-def _add_up(key: tuple, returns: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataFrame:
-    """Number and sum of the returns after each pattern, for all pairs of one tile."""
-    columns = ["market_factor", "environmental_factor", "pattern", "late", "n", "total"]
-    found = []
-    if len(returns) and len(patterns):
-        names, who = np.unique(returns["series"].to_numpy(object), return_inverse=True)
-        first = min(returns["h"].min(), patterns["h"].min())
-        grid = np.full((max(returns["h"].max(), patterns["h"].max()) - first + 1, len(names)), np.nan)
-        grid[returns["h"].to_numpy() - first, who] = returns["r"].to_numpy()
-        for driver, own in patterns.sort_values(["series", "pattern", "late", "h"]).groupby("series"):
-            code = own["pattern"].to_numpy() * 2 + own["late"].to_numpy()
-            codes, at = np.unique(code, return_index=True)
-            r = grid[own["h"].to_numpy() - first]
-            n = np.add.reduceat((~np.isnan(r)).astype(np.int64), at, axis=0)
-            total = np.add.reduceat(np.nan_to_num(r), at, axis=0)
-            p, t = np.nonzero(n)
-            found.append((names[t], np.full(len(p), driver, object), codes[p] // 2, codes[p] % 2, n[p, t], total[p, t]))
-    return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))), columns=columns)
+def _add_up(least: int):
+    """Number and sum of the returns after each pattern, before and after the split, for all pairs of one tile.
+
+    Patterns with fewer than ``least`` returns before the split are left out.
+    """
+    columns = ["market_factor", "environmental_factor", "pattern", "n", "total", "late_n", "late_total"]
+
+    def run(returns: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(returns) and len(patterns):
+            returns = returns.sort_values("series")
+            names, every = returns["series"].to_numpy(object), [*returns["h"], *patterns["h"]]
+            first = min(h.min() for h in every)
+            grid = np.full((max(h.max() for h in every) - first + 1, len(names)), np.nan)
+            for i, (h, r) in enumerate(zip(returns["h"], returns["r"])):
+                grid[h - first, i] = r
+            for driver, h, code in zip(patterns["series"], patterns["h"], patterns["code"]):
+                order = np.lexsort((h, code))
+                codes, at = np.unique(code[order], return_index=True)
+                r = grid[h[order] - first]
+                own, place = np.unique(codes // 2, return_inverse=True)
+                n, total = np.zeros((2, len(own), len(names)), np.int64), np.zeros((2, len(own), len(names)))
+                n[codes % 2, place] = np.add.reduceat((~np.isnan(r)).astype(np.int64), at, axis=0)
+                total[codes % 2, place] = np.add.reduceat(np.nan_to_num(r), at, axis=0)
+                p, t = np.nonzero((n[0] >= least) & (n.sum(0) > 0))
+                found.append((names[t], np.full(len(p), driver, object), own[p], n[0, p, t], total[0, p, t], n[1, p, t], total[1, p, t]))
+        return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))), columns=columns)
+
+    return run
 
 
 def mine_rules(aligned: DataFrame, split, horizon: int = 24, min_support: int = 10, series_per_block: int = 64,
@@ -82,20 +93,33 @@ def mine_rules(aligned: DataFrame, split, horizon: int = 24, min_support: int =
     pattern = sum(F.col(t) * 4 ** (3 - i) for i, t in enumerate(TOKENS)).cast("int")
     patterns = driver_patterns(aligned, split).select("series", "ts", pattern.alias("pattern"), late.alias("late")).dropna()
     returns = later_returns(aligned, horizon=horizon)
-    series = aligned.select("series").distinct()
-    blocks = max(1, math.ceil(series.count() / series_per_block))
-    own, every = F.pmod(F.xxhash64("series"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    span = F.floor(_hour() / hours_per_block).alias("span")
-    r = returns.select("series", _hour(), "r", span, own.alias("of_target"), every.alias("of_driver"))
-    p = patterns.select("series", _hour(), "pattern", "late", span, own.alias("of_driver"), every.alias("of_target"))
+    span = F.floor(_hour() / hours_per_block)
+    size = aligned.agg(F.count_distinct(F.when(is_target(F.col("series")), F.col("series"))).alias("targets"),
+                       F.count_distinct("series").alias("series"), (F.max(span) - F.min(span)).alias("more_spans")).first()
+    blocks = lambda n: max(1, math.ceil(n / series_per_block))
+    of_targets, of_drivers = blocks(size.targets), blocks(size.series - size.targets)
+    own = lambda n: F.pmod(F.xxhash64("series"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def packed(df: DataFrame, value: Column) -> DataFrame:
+        """One row per series and span, so that its copies for the tiles of the other side hold no name per hour."""
+        known = df.groupBy("series", span.alias("span")).agg(F.collect_list(F.struct(_hour(), value.alias("v"))).alias("known"))
+        return known.select("series", "span", F.col("known.h").alias("h"), F.col("known.v").alias("v"))
+
+    r = packed(returns, F.col("r")).withColumnRenamed("v", "r").withColumn("of_target", own(of_targets))
+    r = r.withColumn("of_driver", every(of_drivers))
+    p = packed(patterns, F.col("pattern") * 2 + F.col("late")).withColumnRenamed("v", "code").withColumn("of_driver", own(of_drivers))
+    p = p.withColumn("of_target", every(of_targets))
     r, p = r.toDF(*r.columns), p.toDF(*p.columns)  # both come from one table; new column ids tell them apart
     tile = ["span", "of_target", "of_driver"]
+    # Where one span holds all hours, a pattern too rare in it needs no adding up.
     sums = r.groupBy(*tile).cogroup(p.groupBy(*tile)).applyInPandas(
-        _add_up, "market_factor string, environmental_factor string, pattern int, late int, n long, total double")
-    of = lambda c, when: F.sum(F.when(F.col("late") == when, F.col(c)))
+        _add_up(0 if size.more_spans else min_support),
+        "market_factor string, environmental_factor string, pattern int, n long, total double, late_n long, late_total double")
+    mean = lambda total, n: F.try_divide(F.sum(total), F.sum(n))
     rules = sums.groupBy("market_factor", "environmental_factor", "pattern").agg(
-        of("n", 0).alias("support"), (of("total", 0) / of("n", 0)).alias("mean_return"),
-        F.coalesce(of("n", 1), F.lit(0)).alias("holdout_support"), (of("total", 1) / of("n", 1)).alias("holdout_return"))
+        F.sum("n").alias("support"), mean("total", "n").alias("mean_return"),
+        F.sum("late_n").alias("holdout_support"), mean("late_total", "late_n").alias("holdout_return"))
     action = F.when(F.col("mean_return") > 0, "buy").when(F.col("mean_return") < 0, "sell").otherwise("hold")
     tokens = [F.shiftright("pattern", 2 * (3 - i)).bitwiseAND(3).alias(t) for i, t in enumerate(TOKENS)]
     return rules.where(F.col("support") >= min_support).select(
