@@ -37,6 +37,11 @@ def test_folder_of_uploads(spark, tmp_dir):
     assert log == {name: "failed" if name in bad else "success" for name in list(FILES)[:5]}
     aside = {r.file_key for r in spark.read.parquet(os.path.join(out, "rejects", "uploads")).collect()}
     assert aside == bad
+    # Files are opened once, so rows agree with the log also where a file changes meanwhile.
+    logged = PI.ingest_upload_folder(spark, root, out_root=os.path.join(tmp_dir, "again"))
+    with open(os.path.join(root, "uploads/gcp/deep/er/y.txt"), "w") as f:
+        f.write("timestamp z_score\n")
+    assert {(r.file_key, r.source, r.seq, r.metric, r.value) for r in logged.collect()} == got
     one = PI.ingest_upload_folder(spark, root, "uploads/gcp/z.json")
     assert {r.file_key for r in one.collect()} == {"uploads/gcp/z.json"}
 
