@@ -86,3 +86,14 @@ def test_daily_rollup_passes_over_nulls(spark):
     assert [tuple(r)[1:] for r in got] == [
         (dt.date(2025, 9, 30), 4.5, 7.0, 4.0, 6.0, 7, 3, None, None),
         (dt.date(2025, 10, 3), 1.0, 2.0, 0.5, 3.0, None, 1, 2.0, 1.0)]
+
+
+def test_stored_revisions_lie_side_by_side_and_move_once(spark, tmp_dir):
+    rows = [bar(f"2025-09-{day:02}", float(load), load) for load in (1, 2, 3) for day in range(1, 29)]
+    path = H.merge_into_bar_versions(spark.createDataFrame(rows, ROWS), tmp_dir)
+    for file in spark.read.parquet(path).inputFiles():
+        times = [r.ts for r in spark.read.parquet(file).select("ts").collect()]
+        assert times == sorted(times)
+    versions = H.read_bar_versions(spark, tmp_dir, catalog(spark, L1=1, L2=2, L3=3))
+    assert versions.count() == len(rows)
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(entity") == 1

@@ -39,10 +39,13 @@ def current_bars(rows: DataFrame, loads: DataFrame) -> DataFrame:
 def _merge(new: DataFrame, root: str, combine) -> str:
     """Combine new rows with the stored ones of the same months, and store these months."""
     spark, month = new.sparkSession, F.date_format("ts", "yyyy-MM")
-    new = new.select(*KEY, *BAR_FIELDS, "load_id", "row_in_load").withColumn("month", month)
-    touched = [r.month for r in new.select("month").distinct().collect()]
-    old = sinks.current_parts(spark, root, "month", _BAR_SCHEMA).where(F.col("month").isin(touched))
-    return sinks.publish_parts(combine(old.unionByName(new).drop("month")).withColumn("month", month), root, "month")
+    rows = new.select(*KEY, *BAR_FIELDS, "load_id", "row_in_load")
+    if sinks.current_version(spark, root):
+        touched = [r.month for r in rows.select(month.alias("month")).distinct().collect()]
+        old = sinks.current_parts(spark, root, "month", _BAR_SCHEMA).where(F.col("month").isin(touched))
+        rows = old.drop("month").unionByName(rows)
+    # Loads overlap, so what they say about a bar takes little space side by side.
+    return sinks.publish_parts(combine(rows).withColumn("month", month), root, "month", KEY)
 
 
 def merge_into_current_bars(new_rows: DataFrame, loads: DataFrame, root: str) -> str:
@@ -62,7 +65,12 @@ def last_per_load(rows: DataFrame) -> DataFrame:
 
 
 def bar_versions(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Every revision of every bar with the time it held.
+    """Every revision of every bar with the time it held."""
+    return _revisions(last_per_load(rows), loads)
+
+
+def _revisions(said: DataFrame, loads: DataFrame) -> DataFrame:
+    """``bar_versions`` of rows that hold one row per load and bar.
 
     Loads count by the time they were written, ties by load id.  A load that
     repeats the values before it starts no version; nulls equal each other.
@@ -70,7 +78,7 @@ def bar_versions(rows: DataFrame, loads: DataFrame) -> DataFrame:
     """
     bar = Window.partitionBy(*KEY).orderBy("load_time", "load_id")
     values = F.struct(*BAR_FIELDS)
-    said = _with_load_time(last_per_load(rows), loads).withColumn("before", F.lag(values).over(bar))
+    said = _with_load_time(said, loads).withColumn("before", F.lag(values).over(bar))
     starts = said.where(F.col("before").isNull() | ~F.col("before").eqNullSafe(values))
     return starts.select(*KEY, F.row_number().over(bar).alias("version"), F.col("load_time").alias("valid_from"),
                          F.lead("load_time").over(bar).alias("valid_to"), *BAR_FIELDS, "load_id")
@@ -86,8 +94,8 @@ def merge_into_bar_versions(new_rows: DataFrame, root: str) -> str:
 
 
 def read_bar_versions(spark: SparkSession, root: str, loads: DataFrame) -> DataFrame:
-    """``bar_versions`` of all rows merged below ``root``."""
-    return bar_versions(sinks.current_parts(spark, root, "month", _BAR_SCHEMA).drop("month"), loads)
+    """``bar_versions`` of all rows merged below ``root``, which are stored one per load and bar."""
+    return _revisions(sinks.current_parts(spark, root, "month", _BAR_SCHEMA).drop("month"), loads)
 
 
 def daily_rollup(current: DataFrame) -> DataFrame:

@@ -46,5 +46,6 @@ def bar_versions(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """Add the landed bars to the stored revisions below ``root`` (by default a new table) and return all versions."""
     t = Tables(spark, data_dir)
     root = root or scratch_path(spark, "bar-versions")
-    H.merge_into_bar_versions(ingest_market_bars(t.bars), root)
+    # With each load in one place, its copies and repeated bar times are removed without moving the bars again.
+    H.merge_into_bar_versions(ingest_market_bars(t.bars.repartition("load_id")), root)
     return H.read_bar_versions(spark, root, t.loads)
